@@ -27,7 +27,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "cafecast",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
