@@ -21,18 +21,21 @@ def strip_unicode(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _ENDS, "")
 
 
+# Marker put after every non-letter so that ``initcap`` starts a word there; a
+# private-use character followed by a space, removed again afterwards.
+_WORD_MARK = "\ue000 "
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter; lower-case the rest.
 
-    The text is split after every non-letter, so each piece starts at a word
-    boundary; ``Fisher's row`` becomes ``Fisher'S Row``.  Spark's ``initcap``
-    only breaks words at spaces, so it cannot stand in here.
+    ``Fisher's row`` becomes ``Fisher'S Row``.  Spark's ``initcap`` only starts
+    words after spaces, so a marker ending in a space is inserted after every
+    non-letter, ``initcap`` is applied and the markers are removed.  All three
+    steps are code-generated string expressions.
     """
-    pieces = F.split(_col(c), r"(?<=\P{L})")
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.array_join(capitalised, "")
+    marked = F.regexp_replace(_col(c), r"(\P{L})", "$1" + _WORD_MARK)
+    return F.regexp_replace(F.initcap(marked), _WORD_MARK, "")
 
 
 def tidy_text(c: Column | str) -> Column:

@@ -56,7 +56,9 @@ def flag_repeats(df: DataFrame, keys: list[str], order: list[str], flag: str = "
     joined back; adaptive execution splits a skewed key across tasks, and rows
     with a null key are salted over many partitions.
     """
-    position = F.struct(*order)
+    # A single ordering column is compared as itself so the aggregate stays a hash
+    # aggregate; several columns are compared as a struct.
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()

@@ -50,6 +50,11 @@ def revenue_per_day_by(joined: DataFrame, label: str) -> DataFrame:
             .orderBy(F.col("days").desc(), F.col(label).asc_nulls_last()))
 
 
+def only_store(joined: DataFrame, location: str) -> DataFrame:
+    """Sales of one shop, compared exactly."""
+    return joined.where(F.col("store_location") == location)
+
+
 def exclude_stores(joined: DataFrame, excluded: list[str]) -> DataFrame:
     """Sales with a location that is not in ``excluded`` (compared exactly)."""
     kept = joined.where(F.col("store_location").isNotNull())

@@ -17,9 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Fact tables whose scans are spread over all cores when they arrive in too few splits.
+FACT_TABLES = {"till_export", "sales_feed", "forecast_feed"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark, df) if name in FACT_TABLES else df
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A file written as one row group scans as a single task however many cores
+    there are.  Large inputs already come in many splits, so they are left as
+    they are and keep their scan-side filters and column pruning.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -69,11 +87,14 @@ def upsert(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> in
     """Insert ``df``'s rows, replacing stored rows with the same key whole.
 
     ``df`` must hold at most one row per key.  Stored rows with other keys stay,
-    so loading the same rows twice leaves the table unchanged.
+    so loading the same rows twice leaves the table unchanged.  Columns the
+    stored table has and ``df`` lacks (such as an enrichment written back later)
+    are null on the replacing rows.
     """
     if table_exists(spark, path):
         stored = read_output(spark, path)
-        merged = stored.join(df.select(*keys), keys, "left_anti").unionByName(df)
+        kept = stored.join(df.select(*keys), keys, "left_anti").select(*stored.columns)
+        merged = kept.unionByName(df, allowMissingColumns=True)
     else:
         merged = df
     return replace(spark, merged, path)
