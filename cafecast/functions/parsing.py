@@ -61,11 +61,11 @@ def parse_time(c: Column | str) -> Column:
     """``H:m:s`` text (one or two digits each) to ``HH:mm:ss`` text.
 
     Hours must be 0-23 and minutes and seconds 0-59, so ``24:00:00``,
-    ``23:59:60`` and ``07:15`` are null.
+    ``23:59:60`` and ``07:15`` are null.  One regular expression checks the
+    shape; the parts are then taken with a plain split on ``:``.
     """
     c = _col(c)
-    h = F.regexp_extract(c, _TIME_TEXT, 1).try_cast("int")
-    m = F.regexp_extract(c, _TIME_TEXT, 2).try_cast("int")
-    s = F.regexp_extract(c, _TIME_TEXT, 3).try_cast("int")
+    parts = F.split(c, ":")
+    h, m, s = (parts.getItem(i).try_cast("int") for i in range(3))
     ok = c.rlike(_TIME_TEXT) & (h <= 23) & (m <= 59) & (s <= 59)
     return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))

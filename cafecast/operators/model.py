@@ -6,10 +6,11 @@ model takes the minimum-norm solution on centred data, under which each
 one-hot block's coefficients sum to zero and a label unseen in training adds
 nothing.
 
-The heavy part is distributed: Spark computes the feature means and the
-population covariance of every feature pair in one aggregation.  Only that
-small matrix (features x features) reaches the driver, where its
-pseudo-inverse gives the coefficients.  Scoring and R-squared are column
+The heavy part is distributed: Spark computes, per (condition, band) pair,
+the row count, means and covariances of the numeric features and the target
+in one aggregation.  Only those few rows reach the driver, where they are
+combined into the feature covariance matrix whose pseudo-inverse gives the
+coefficients.  Scoring and R-squared are column
 expressions evaluated by Spark.
 """
 
@@ -96,40 +97,73 @@ class RevenueModel:
         return expr
 
 
+def _label_moments(train: DataFrame) -> list:
+    """Count, means and population covariances of the numeric columns per (condition, band).
+
+    Every row of a label pair has the same one-hot features, so these moments
+    determine the full feature covariance.  The result has one row per label
+    pair present, bounded by the label vocabulary.
+    """
+    cols = [*NUMERIC_FEATURES, "total_revenue"]
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]
+    aggs += [F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}")
+             for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    present = F.col("weather_condition").isNotNull() & F.col("temp_category").isNotNull()
+    return train.where(present).groupBy("weather_condition", "temp_category").agg(*aggs).collect()
+
+
 def fit_revenue_model(train: DataFrame) -> RevenueModel:
-    """Least squares on all training rows, minimum-norm on centred data."""
-    conditions = label_levels(train, "weather_condition")
-    bands = label_levels(train, "temp_category")
-    feats = [c for _, c in feature_columns(conditions, bands)]
-    y = F.col("total_revenue")
-    d = len(feats)
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("y_mean")]
-    aggs += [F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)]
-    aggs += [F.covar_pop(feats[i], feats[j]).alias(f"c{i}_{j}") for i, j in pairs]
-    aggs += [F.covar_pop(feats[i], y).alias(f"cy{i}") for i in range(d)]
-    row = train.agg(*aggs).first()
-    n = row["n"]
+    """Least squares on all training rows, minimum-norm on centred data.
+
+    Label-pair moments are combined with the parallel variance formula into the
+    mean and covariance of (features, target); the coefficients solve the
+    centred normal equations through a pseudo-inverse.
+    """
+    groups = _label_moments(train)
+    conditions = sorted({g["weather_condition"] for g in groups})
+    bands = sorted({g["temp_category"] for g in groups})
+    k = len(NUMERIC_FEATURES) + 1
+    d = len(NUMERIC_FEATURES) + len(conditions) + len(bands)
+    n, mean, m2 = 0, np.zeros(d + 1), np.zeros((d + 1, d + 1))
+    for g in groups:
+        ng = g["n"]
+        num_mean = np.array([g[f"m{i}"] for i in range(k)])
+        num_cov = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                num_cov[i, j] = num_cov[j, i] = g[f"c{i}_{j}"] or 0.0
+        gmean = np.zeros(d + 1)
+        gmean[:k - 1] = num_mean[:k - 1]
+        gmean[d] = num_mean[k - 1]
+        gmean[k - 1 + conditions.index(g["weather_condition"])] = 1.0
+        gmean[k - 1 + len(conditions) + bands.index(g["temp_category"])] = 1.0
+        idx = list(range(k - 1)) + [d]
+        gm2 = np.zeros((d + 1, d + 1))
+        gm2[np.ix_(idx, idx)] = num_cov * ng
+        total = n + ng
+        delta = gmean - mean
+        m2 = m2 + gm2 + np.outer(delta, delta) * (n * ng / total)
+        mean = mean + delta * (ng / total)
+        n = total
     if not n:
         return RevenueModel(conditions, bands, None, [0.0] * d, 0)
-    cov = np.zeros((d, d))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    cxy = np.array([row[f"cy{i}"] or 0.0 for i in range(d)])
-    beta = np.linalg.pinv(cov, rcond=PINV_RCOND, hermitian=True) @ cxy
-    means = np.array([row[f"m{i}"] for i in range(d)])
-    intercept = float(row["y_mean"] - means @ beta)
+    cov = m2 / n
+    beta = np.linalg.pinv(cov[:d, :d], rcond=PINV_RCOND, hermitian=True) @ cov[:d, d]
+    intercept = float(mean[d] - mean[:d] @ beta)
     return RevenueModel(conditions, bands, intercept, [float(b) for b in beta], int(n))
 
 
 def r_squared(train: DataFrame, model: RevenueModel) -> DataFrame:
-    """Training rows and R-squared of the fitted values (null when total_revenue is constant)."""
+    """Training rows and R-squared of the fitted values (null when total_revenue is constant).
+
+    One pass: the total sum of squares is the row count times the population
+    variance of the target.
+    """
     scored = train.select(F.col("total_revenue").alias("y"), model.score().alias("f"))
-    mean = scored.agg(F.avg("y")).first()[0]
     stats = scored.agg(F.count(F.lit(1)).alias("training_rows"),
                        F.sum((F.col("y") - F.col("f")) ** 2).alias("ss_res"),
-                       F.sum((F.col("y") - F.lit(mean)) ** 2).alias("ss_tot"))
-    r2 = F.when(F.col("ss_tot") != 0, F.lit(1.0) - F.col("ss_res") / F.col("ss_tot"))
+                       (F.count(F.lit(1)) * F.var_pop("y")).alias("ss_tot"))
+    r2 = F.when(F.col("ss_tot") > 0, F.lit(1.0) - F.col("ss_res") / F.col("ss_tot"))
     return stats.select(F.col("training_rows").cast("bigint"), r2.cast("double").alias("r2"))
 
 

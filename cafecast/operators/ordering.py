@@ -2,7 +2,7 @@
 
 A ``row_number()`` over an unpartitioned window would move every row into one
 task.  Instead the rows are range-partitioned and sorted by Spark, the sorted
-result is checkpointed so its partitions are fixed, and each row's position is
+result is checkpointed (from a cached copy, so the sort runs once) to fix its partitions, and each row's position is
 the number of rows in earlier partitions plus its index inside its own
 partition (the low bits of ``monotonically_increasing_id``).  Only one count
 per partition reaches the driver.
@@ -14,12 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cafecast.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
 def number_in_order(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Add ``name``: 1-based position when sorted by ``order`` ascending, nulls last."""
-    sorted_df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).checkpoint()
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).persist()
+    try:
+        fixed = sorted_df.checkpoint()
+    finally:
+        sorted_df.unpersist()
+    return _number_fixed(fixed, name)
+
+
+def _number_fixed(sorted_df: DataFrame, name: str) -> DataFrame:
     tagged = sorted_df.withColumn("_row_id", F.monotonically_increasing_id())
     parts = tagged.select(F.shiftright("_row_id", _ROW_BITS).alias("_part"))
     counts = dict(parts.groupBy("_part").count().collect())

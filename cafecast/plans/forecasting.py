@@ -17,7 +17,7 @@ from cafecast.functions.text import location_key
 from cafecast.operators import model
 from cafecast.plans.history import joined_sales_weather
 from cafecast.plans.live import live_run, stored_forecasts
-from cafecast.session import checkpoint_root, run_folder
+from cafecast.session import materialize, run_folder
 from cafecast.sources import tables
 
 log = logging.getLogger(__name__)
@@ -28,9 +28,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows, checkpointed: the fit and R-squared both read them."""
-    checkpoint_root(spark)
-    return training_set(spark, data_dir).checkpoint()
+    """Training rows, written once: the fit, R-squared and scoring all read them."""
+    return materialize(spark, training_set(spark, data_dir), "training-set")
 
 
 def forecast_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:

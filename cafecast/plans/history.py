@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cafecast.operators import enrich, quality, sales_reports, weather_reports
 from cafecast.operators.enrich import CLEAN_WEATHER_COLUMNS
 from cafecast.operators.quality import SALE_COLUMNS
-from cafecast.session import run_folder
+from cafecast.session import materialize, run_folder
 from cafecast.sources import tables
 from cafecast.sources.archive import FLAT_COLUMNS, flatten_weather_archive
 
@@ -110,14 +110,14 @@ def publish_sales_analytics(spark: SparkSession, data_dir: str, root: str) -> No
     """Write product groups back to historic_sales and publish the six sales analytics tables.
 
     The sales are read once: a shop x day x product-type revenue aggregate is
-    checkpointed and all six reports are derived from it.
+    written once and all six reports are derived from it.
     """
     stored = tables.read_output(spark, path_of(root, "historic_sales")).select(*SALE_COLUMNS)
     groups = tables.read_table(spark, data_dir, "type_groups")
     tables.replace(spark, sales_reports.attach_product_groups(stored, groups), path_of(root, "historic_sales"))
 
     sales = tables.read_output(spark, path_of(root, "historic_sales"))
-    facts = sales_reports.store_day_type_revenue(sales).checkpoint()
+    facts = materialize(spark, sales_reports.store_day_type_revenue(sales), "sales-facts")
     daily = sales_reports.daily_store_revenue(facts)
     tables.upsert(spark, daily, path_of(root, "daily_store_revenue"),
                   ["store_id", "store_location", "transaction_date"])

@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/cafecast-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under a fresh run folder and return it read back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and, unlike ``checkpoint()``, computes the plan once.
+    """
+    path = f"{run_folder(spark, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cafecast.session import materialize
+
 
 # Fact tables whose scans are spread over all cores when they arrive in too few splits.
 FACT_TABLES = {"till_export", "sales_feed", "forecast_feed"}
@@ -28,16 +30,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
+    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
 
     A file written as one row group scans as a single task however many cores
-    there are.  Large inputs already come in many splits, so they are left as
-    they are and keep their scan-side filters and column pruning.
+    there are.  Such an input is written once, round-robin over as many files
+    as cores, and read back.  A plain ``repartition`` would not do: the
+    optimizer pushes inferred filters (with their parsing expressions) below
+    the exchange, back into the single scan task.  Large inputs already come
+    in many splits, so they are left as they are and keep their scan-side
+    filters and column pruning.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return materialize(spark, df.repartition(cores), "spread")
 
 
 def _fs(spark: SparkSession, path: str):
