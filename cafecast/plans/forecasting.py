@@ -37,7 +37,7 @@ def forecast_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.feature_matrix(training_set(spark, data_dir))
+    return model.feature_matrix(_training(spark, data_dir))
 
 
 def revenue_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
