@@ -72,9 +72,22 @@ def sales_zone(spark: SparkSession, root: str, status: str) -> DataFrame:
     return zones.where(F.col("status") == status).select(*VALIDATED_COLUMNS)
 
 
+# historic_sales is partitioned by the first day of each sale's month, so a load
+# rewrites only the months it touches.
+SALE_MONTH = "sale_month"
+
+
+def with_sale_month(sales: DataFrame) -> DataFrame:
+    return sales.withColumn(SALE_MONTH, F.trunc("transaction_date", "month"))
+
+
+def read_historic_sales(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(path_of(root, "historic_sales")).drop(SALE_MONTH)
+
+
 def publish_historic_sales(spark: SparkSession, root: str) -> None:
-    accepted = sales_zone(spark, root, "accepted").select(*SALE_COLUMNS)
-    tables.upsert(spark, accepted, path_of(root, "historic_sales"), ["transaction_id"])
+    accepted = with_sale_month(sales_zone(spark, root, "accepted").select(*SALE_COLUMNS))
+    tables.upsert_partitioned(spark, accepted, path_of(root, "historic_sales"), ["transaction_id"], SALE_MONTH)
 
 
 def publish_weather_cleanse(spark: SparkSession, data_dir: str, root: str) -> None:
@@ -112,11 +125,12 @@ def publish_sales_analytics(spark: SparkSession, data_dir: str, root: str) -> No
     The sales are read once: a shop x day x product-type revenue aggregate is
     written once and all six reports are derived from it.
     """
-    stored = tables.read_output(spark, path_of(root, "historic_sales")).select(*SALE_COLUMNS)
+    stored = read_historic_sales(spark, root).select(*SALE_COLUMNS)
     groups = tables.read_table(spark, data_dir, "type_groups")
-    tables.replace(spark, sales_reports.attach_product_groups(stored, groups), path_of(root, "historic_sales"))
+    grouped = with_sale_month(sales_reports.attach_product_groups(stored, groups))
+    tables.upsert_partitioned(spark, grouped, path_of(root, "historic_sales"), ["transaction_id"], SALE_MONTH)
 
-    sales = tables.read_output(spark, path_of(root, "historic_sales"))
+    sales = read_historic_sales(spark, root)
     facts = materialize(spark, sales_reports.store_day_type_revenue(sales), "sales-facts")
     daily = sales_reports.daily_store_revenue(facts)
     tables.upsert(spark, daily, path_of(root, "daily_store_revenue"),
@@ -168,6 +182,8 @@ def read_refreshed(spark: SparkSession, root: str, table: str) -> DataFrame:
         return weather_zone(spark, root, "clean")
     if table == "rejected_weather":
         return weather_zone(spark, root, "rejected")
+    if table == "historic_sales":
+        return read_historic_sales(spark, root)
     return tables.read_output(spark, path_of(root, table))
 
 
@@ -224,7 +240,7 @@ def historic_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_sales_cleanse(spark, data_dir, root)
     publish_historic_sales(spark, root)
     publish_historic_sales(spark, root)
-    return tables.read_output(spark, path_of(root, "historic_sales"))
+    return read_historic_sales(spark, root).select(*SALE_COLUMNS)
 
 
 def weather_archive_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +286,7 @@ def sales_analytics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_sales_cleanse(spark, data_dir, root)
     publish_historic_sales(spark, root)
     publish_sales_analytics(spark, data_dir, root)
-    return tables.read_output(spark, path_of(root, "historic_sales"))
+    return read_historic_sales(spark, root).select(*SALE_COLUMNS, "product_group")
 
 
 def weather_correlation_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history jobs, used by the tests as an independent check.
+"""DuckDB statements of what the history jobs return, used by the tests as an independent check.
 
 Each constant is a complete query over the input tables registered as views
 under their own names (``till_export``, ``weather_archive``, ...).  The SQL

@@ -10,7 +10,7 @@ from cafecast.plans.history import validated_till
 from cafecast.plans.live import stored_forecasts
 from cafecast.sources import tables
 
-# Forecast window of the reference planning run (inclusive).
+# Default planning window (inclusive).
 DEFAULT_START = "2024-12-20"
 DEFAULT_END = "2024-12-26"
 # First id of generated sales and the seed of every draw.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report jobs, used by the tests as an independent check.
+"""DuckDB statements of what the report jobs return, used by the tests as an independent check.
 
 Ratios of money are rounded in integer cents, so exact halves round the same
 way in every engine.

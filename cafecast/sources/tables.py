@@ -147,3 +147,27 @@ def same_content(a: DataFrame, b: DataFrame) -> bool:
 
 def row_count(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
+
+
+def upsert_partitioned(spark: SparkSession, df: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
+    """Upsert into a table partitioned by ``partition_by``, rewriting only the partitions it touches.
+
+    Touched partitions are those of the new rows and those still holding a
+    stored row whose key is being replaced (a row may move between
+    partitions).  Their merged content is staged first, then swapped in with
+    dynamic partition overwrite, so untouched partitions are never read or
+    written.  ``df`` holds at most one row per key and no null partition value.
+    """
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        return
+    stored = spark.read.parquet(path)
+    new_keys = df.select(*keys)
+    holding = stored.join(new_keys, keys, "left_semi").select(partition_by)
+    touched = [r[0] for r in df.select(partition_by).union(holding).distinct().collect()]
+    kept = stored.where(F.col(partition_by).isin(touched)).join(new_keys, keys, "left_anti")
+    merged = kept.select(*stored.columns).unionByName(df, allowMissingColumns=True)
+    staged = f"{run_folder(spark, 'upsert-staging')}/data"
+    merged.write.mode("overwrite").parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))

@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on the smallest data folder and on the odd-rows folder."""
+"""Each job against its DuckDB statement, on the smallest data folder and on the odd-rows folder."""
 
 import pytest
 from compare import diff, duck_connection, duck_rows, spark_rows
@@ -64,10 +64,10 @@ def _check(spark, data_dir, fn, sql):
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS, ids=[fn.__name__ for fn, _ in PAIRS])
-def test_matches_reference_sql(spark, small_dir, fn, sql):
+def test_matches_duckdb_sql(spark, small_dir, fn, sql):
     _check(spark, small_dir, fn, sql)
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS, ids=[fn.__name__ for fn, _ in PAIRS])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, fn, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, fn, sql):
     _check(spark, odd_dir, fn, sql)

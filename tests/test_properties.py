@@ -1,5 +1,7 @@
 """Laws that hold for any input: conservation, idempotence, partition independence, rerun stability."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from cafecast.operators import ordering, sales_reports
@@ -86,3 +88,16 @@ def test_history_refresh_rerun_leaves_tables_unchanged(spark, small_dir):
     assert counts["cleaned_sales"] + counts["rejected_sales"] == tables.read_table(
         spark, small_dir, "till_export").count()
     assert counts["historic_sales"] == counts["cleaned_sales"] == counts["sales_weather_joined"]
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
+    path = f"{run_folder(spark, 'partitioned-upsert-test')}/t"
+    schema = "k long, v string, p int"
+    tables.upsert_partitioned(spark, spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], schema),
+                              path, ["k"], "p")
+    untouched = sorted(os.listdir(os.path.join(path.replace("file:", ""), "p=2")))
+    # Key 2 moves from partition 1 to partition 3; partition 2 is not touched.
+    tables.upsert_partitioned(spark, spark.createDataFrame([(2, "B", 3), (4, "d", 1)], schema), path, ["k"], "p")
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "p").collect())
+    assert got == [(1, "a", 1), (2, "B", 3), (3, "c", 2), (4, "d", 1)]
+    assert sorted(os.listdir(os.path.join(path.replace("file:", ""), "p=2"))) == untouched
