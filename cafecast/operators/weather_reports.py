@@ -151,3 +151,20 @@ def units_by_rain(by_date: DataFrame) -> DataFrame:
 def serve_sales_weather(joined: DataFrame) -> DataFrame:
     """Joined sales with weather measures as DECIMAL(8,2), rounded half away from zero."""
     return joined.withColumns({m: F.round(F.col(m), 2).try_cast("decimal(8,2)") for m in SERVED_MEASURES})
+
+
+def weather_coverage_gaps(joined: DataFrame) -> DataFrame:
+    """Shop-days with sales but no clean weather, per shop and calendar month, with their revenue.
+
+    A matched weather row always carries a condition label, so a null label
+    marks a sale without weather.  Days are counted per shop, then rolled up to
+    months, which shows the archive windows that need fetching again.
+    """
+    missing = joined.where(F.col("weather_condition").isNull() & F.col("store_location").isNotNull()
+                           & F.col("transaction_date").isNotNull())
+    days = missing.groupBy("store_location", "transaction_date").agg(money_sum(line_revenue()).alias("revenue"))
+    return (days.groupBy("store_location", F.year("transaction_date").alias("sales_year"),
+                         F.month("transaction_date").alias("month_number"))
+            .agg(F.count(F.lit(1)).alias("days_without_weather"),
+                 F.sum("revenue").cast(MONEY).alias("revenue_without_weather"))
+            .orderBy("store_location", "sales_year", "month_number"))

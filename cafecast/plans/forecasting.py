@@ -1,8 +1,9 @@
 """Revenue model jobs: training rows, fit, R-squared, predictions and the prediction pages.
 
 The model is refit on every run on all training rows (no hold-out) and every
-stored forecast day is scored, past days included.  The prediction table is
-replaced whole on each run.
+stored forecast day is scored, past days included.  ``daily_revenue_forecast``
+replaces the prediction table whole on each run; the prediction pages read the
+same predictions without republishing them.
 """
 
 from __future__ import annotations
@@ -50,8 +51,17 @@ def revenue_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.r_squared(train, model.fit_revenue_model(train))
 
 
+def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted revenue for every stored forecast day, from a model fitted on all history shop-days."""
+    fitted = model.fit_revenue_model(_training(spark, data_dir))
+    return model.predict_revenue(forecast_scoring_features(spark, data_dir), fitted)
+
+
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on all history shop-days, score every stored forecast day, replace the prediction table."""
+    """Fit on all history shop-days, score every stored forecast day, replace the prediction table.
+
+    R-squared on the training rows is reported in the log.
+    """
     train = _training(spark, data_dir)
     fitted = model.fit_revenue_model(train)
     r2 = model.r_squared(train, fitted).first()
@@ -67,7 +77,7 @@ def _with_weekday(predictions: DataFrame) -> DataFrame:
 
 
 def prediction_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = _with_weekday(daily_revenue_forecast(spark, data_dir))
+    preds = _with_weekday(predictions(spark, data_dir))
     return preds.select("prediction_date", "weekday", "store_location",
                         F.round("predicted_revenue", 2).alias("predicted_revenue"), "temperature_mean",
                         "weather_condition", "temp_category", "day_of_week") \
@@ -79,25 +89,25 @@ def _mean_prediction() -> F.Column:
 
 
 def predicted_by_weekday_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = _with_weekday(daily_revenue_forecast(spark, data_dir))
+    preds = _with_weekday(predictions(spark, data_dir))
     return preds.groupBy("weekday", "day_of_week", "weather_condition").agg(_mean_prediction()) \
         .orderBy("day_of_week", "weather_condition")
 
 
 def predicted_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = _with_weekday(daily_revenue_forecast(spark, data_dir))
+    preds = _with_weekday(predictions(spark, data_dir))
     return preds.groupBy("weekday", "day_of_week").agg(_mean_prediction()).orderBy("day_of_week")
 
 
 def predicted_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = daily_revenue_forecast(spark, data_dir)
+    preds = predictions(spark, data_dir)
     return preds.groupBy("weather_condition").agg(_mean_prediction()) \
         .orderBy(F.col("avg_predicted_revenue").desc_nulls_last(), "weather_condition")
 
 
 def predicted_vs_actual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction beside the revenue the live stream recorded for that shop and day."""
-    preds = daily_revenue_forecast(spark, data_dir)
+    preds = predictions(spark, data_dir)
     run = live_run(spark, data_dir, stages=3)
     actual = (spark.read.parquet(run.revenue)
               .groupBy(location_key("store_location").alias("_key"), F.col("transaction_date").alias("_date"))

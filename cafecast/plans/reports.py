@@ -133,6 +133,10 @@ def store_filtered_weather_days(spark: SparkSession, data_dir: str,
     return weather_reports.revenue_per_day_by(kept, "weather_condition")
 
 
+def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_reports.weather_coverage_gaps(joined_sales_weather(spark, data_dir))
+
+
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_reports.daily_weather_summary(joined_sales_weather(spark, data_dir))
 

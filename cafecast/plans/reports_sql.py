@@ -115,6 +115,15 @@ REVENUE_PER_DAY_BY_WEATHER_SQL = _per_day("weather_condition")
 STORE_FILTERED_WEATHER_DAYS_SQL = _per_day(
     "weather_condition", "WHERE store_location IS NOT NULL AND store_location NOT IN ('Lantern Wharf')")
 
+WEATHER_COVERAGE_GAPS_SQL = f"""WITH {JOINED_CTE},
+days AS (SELECT store_location, transaction_date, sum(unit_price * transaction_qty) AS revenue FROM joined
+         WHERE weather_condition IS NULL AND store_location IS NOT NULL AND transaction_date IS NOT NULL
+         GROUP BY 1, 2)
+SELECT store_location, CAST(year(transaction_date) AS INTEGER) AS sales_year,
+       CAST(month(transaction_date) AS INTEGER) AS month_number, count(*) AS days_without_weather,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue_without_weather
+FROM days GROUP BY 1, 2, 3"""
+
 SUMMARY_CTE = JOINED_CTE + """,
 summary AS (
   SELECT transaction_date, store_location, temperature_mean, rain_sum, temp_category, weather_condition,

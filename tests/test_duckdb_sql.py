@@ -39,6 +39,7 @@ PAIRS = [
     (reports.revenue_per_day_by_weather, R.REVENUE_PER_DAY_BY_WEATHER_SQL),
     (reports.store_filtered_weather_days, R.STORE_FILTERED_WEATHER_DAYS_SQL),
     (reports.daily_weather_summary, R.DAILY_WEATHER_SUMMARY_SQL),
+    (reports.weather_coverage_gaps, R.WEATHER_COVERAGE_GAPS_SQL),
     (reports.summary_by_temperature, R.SUMMARY_BY_TEMPERATURE_SQL),
     (reports.peak_temperature, R.PEAK_TEMPERATURE_SQL),
     (reports.weather_correlations, R.WEATHER_CORRELATIONS_SQL),
