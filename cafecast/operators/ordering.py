@@ -1,49 +1,40 @@
 """Gap-free positions in a global sort order without a single-task window.
 
 A ``row_number()`` over an unpartitioned window would move every row into one
-task.  Instead the rows are range-partitioned and sorted by Spark, the sorted
-result is checkpointed (from a cached copy, so the sort runs once) to fix its partitions, and each row's position is
-the number of rows in earlier partitions plus its index inside its own
-partition (the low bits of ``monotonically_increasing_id``).  Only one count
-per partition reaches the driver.
+task.  Instead Spark range-partitions and sorts the rows and writes them once
+as Parquet, one file per sorted partition, in order.  A row's position is then
+the number of rows in the files of earlier partitions plus its index inside
+its own file (``_metadata.row_index``).  Only one count per file reaches the
+driver.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cafecast.session import checkpoint_root
+from cafecast.session import run_folder
 
-_ROW_BITS = 33
+# Partition number in the name of a file written by a Spark task (part-00042-...).
+_PART_NUMBER = r"^part-([0-9]+)-"
 
 
 def number_in_order(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Add ``name``: 1-based position when sorted by ``order`` ascending, nulls last."""
-    checkpoint_root(df.sparkSession)
-    sorted_df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).persist()
-    try:
-        fixed = sorted_df.checkpoint()
-    finally:
-        sorted_df.unpersist()
-    return _number_fixed(fixed, name)
-
-
-def _number_fixed(sorted_df: DataFrame, name: str) -> DataFrame:
-    tagged = sorted_df.withColumn("_row_id", F.monotonically_increasing_id())
-    parts = tagged.select(F.shiftright("_row_id", _ROW_BITS).alias("_part"))
-    counts = dict(parts.groupBy("_part").count().collect())
-    offsets, before = {}, 0
-    for part in sorted(counts):
-        offsets[part] = before
-        before += counts[part]
-    if not offsets:
-        return tagged.withColumn(name, F.lit(None).cast("bigint")).drop("_row_id")
-    lookup = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    part = F.shiftright("_row_id", _ROW_BITS)
-    local = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    position = F.try_element_at(lookup, part) + local + 1
-    return tagged.withColumn(name, position.cast("bigint")).drop("_row_id")
-
-
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'ordered')}/data"
+    ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    ordered.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    written = spark.read.parquet(path)
+    part = F.regexp_extract(F.col("_metadata.file_name"), _PART_NUMBER, 1).cast("long")
+    tagged = written.select("*", part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
+    counts = sorted((r["_part"], r["count"]) for r in tagged.groupBy("_part").count().collect())
+    if not counts:
+        return written.withColumn(name, F.lit(None).cast("bigint"))
+    offsets, before = [], 0
+    for p, n in counts:
+        offsets.append((p, before))
+        before += n
+    lookup = F.create_map(*[x for p, o in offsets for x in (F.lit(p), F.lit(o))])
+    position = F.try_element_at(lookup, F.col("_part")) + F.col("_row") + 1
+    return tagged.withColumn(name, position.cast("bigint")).drop("_part", "_row")
