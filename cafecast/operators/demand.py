@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cafecast.functions.labels import temperature_band, weather_condition
 
+# Draws use the low 53 bits of a hash, so dividing by 2^53 gives exact doubles in [0, 1).
 _UNIT = float(1 << 53)
 
 

@@ -164,6 +164,25 @@ def live_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.unionByName(reasons)
 
 
+def live_rejection_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed and rejected live sales per arrival day (UTC broker day), with the rejected share.
+
+    Watches feed quality over time: a day whose share jumps points at a
+    producer fault.  Days come from each message's broker timestamp.
+    """
+    run = live_run(spark, data_dir)
+    arrivals = tables.read_table(spark, data_dir, "sales_feed").select(
+        "message_id", F.date_from_unix_date(F.floor(F.unix_seconds("published_at") / 86400).cast("int"))
+        .alias("arrival_date"))
+    landed = spark.read.parquet(run.raw).select("message_id")
+    rejected = spark.read.parquet(run.rejects).select("message_id", F.lit(True).alias("_rejected"))
+    per_day = (landed.join(arrivals, "message_id").join(rejected, "message_id", "left")
+               .groupBy("arrival_date")
+               .agg(F.count(F.lit(1)).alias("landed"), F.count("_rejected").alias("rejected")))
+    share = F.round(F.col("rejected").cast("decimal(38,0)") * 100 / F.col("landed").cast("decimal(38,0)"), 2)
+    return per_day.withColumn("rejected_pct", share.cast("double")).orderBy("arrival_date")
+
+
 def sales_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted history sales as one JSON message each, also written to a folder sink."""
     accepted = validated_till(spark, data_dir).where(F.col("status") == "accepted")

@@ -151,3 +151,11 @@ def test_sales_landing_keeps_number_literals(spark):
     assert (two["transaction_id"], two["unit_price"], two["transaction_qty"], two["store_location"]) == \
         (None, "NaN", None, None)
 
+
+
+def test_rejection_rate_by_day_adds_up(spark, small_dir):
+    per_day = live.live_rejection_rate_by_day(spark, small_dir).collect()
+    totals = {r["metric"]: r["row_count"] for r in live.live_rejection_summary(spark, small_dir).collect()}
+    assert sum(r["landed"] for r in per_day) == totals["landed"]
+    assert sum(r["rejected"] for r in per_day) == totals["rejected"]
+    assert all(0 <= r["rejected_pct"] <= 100 for r in per_day)
