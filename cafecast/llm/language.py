@@ -56,7 +56,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def fit_language(shares: np.ndarray, answers: np.ndarray, languages: list[str], epochs: int = 30, rate: float = 20.0,
+def fit_language(shares: np.ndarray, answers: np.ndarray, languages: list[str], steps: int = 3_000, rate: float = 20.0,
                  seed: int = 3) -> LanguageModel:
     """Train on four fifths of the rows and calibrate on the rest."""
     draw = np.random.default_rng(seed)
@@ -64,17 +64,17 @@ def fit_language(shares: np.ndarray, answers: np.ndarray, languages: list[str],
     held, order = order[:len(order) // 5], order[len(order) // 5:]
     embeddings = draw.normal(0, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
-    for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        for rows in np.array_split(draw.permutation(order), max(1, len(order) // 32)):
-            hidden = shares[rows] @ embeddings
-            error = _softmax(hidden @ weights + bias)
-            error[np.arange(len(rows)), answers[rows]] -= 1
-            error /= max(1, len(rows))
-            back = shares[rows].T @ (error @ weights.T)
-            weights -= step * (hidden.T @ error)
-            bias -= step / 100 * error.sum(axis=0)
-            embeddings -= step * back
+    for step in range(steps if len(order) else 0):
+        rows = draw.choice(order, 32)
+        pace = rate * (1 - step / steps)
+        hidden = shares[rows] @ embeddings
+        error = _softmax(hidden @ weights + bias)
+        error[np.arange(len(rows)), answers[rows]] -= 1
+        error /= len(rows)
+        back = shares[rows].T @ (error @ weights.T)
+        weights -= pace * (hidden.T @ error)
+        bias -= pace / 100 * error.sum(axis=0)
+        embeddings -= pace * back
     logits = embeddings @ weights
     raw, right = shares[held] @ logits + bias, answers[held]
     heat = np.geomspace(0.05, 20, 60)
