@@ -152,7 +152,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """A row for each record of the archives in the column ``path``; a broken archive fails the job."""
-    return archives.select("path").repartition("path").mapInArrow(
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(
         _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string")
 
 
