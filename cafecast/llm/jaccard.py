@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from cafecast.llm.components import connected_components
 from cafecast.llm.text import SPACES, find_words, mix, ragged, slices
@@ -70,36 +70,36 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _fingerprints(width: int, percent: int):
+def _digests(sets: list[np.ndarray]) -> np.ndarray:
+    sums = np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64)
+    return mix(sums + np.array([len(x) for x in sets], np.uint64))
+
+
+def _fingerprints(width: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, sketches, signed, seen = [], [], [], [], set()
-            for elements in shingle_sets(batch["text"], width):
-                sizes.append(len(elements))
-                digests.append(int(elements.sum(dtype=np.uint64)))
-                odd = np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=256) & 1
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                signed.append(signatures(elements, percent) if digests[-1] not in seen else elements[:0])
-                seen.add(digests[-1])
-            lists = ragged(np.concatenate([*signed, np.zeros(0, np.uint64)]).view(np.int64), [len(x) for x in signed])
-            sketch = np.array(sketches, np.int64).reshape(len(sizes), 4)
-            node = mix(np.array(digests, np.uint64) + np.array(sizes, np.uint64))
+            sets = [*shingle_sets(batch["text"], width)]
+            odd = [np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint8) & 1 for x in sets]
+            sketch = np.array([np.packbits(x).view(np.int64) for x in odd], np.int64).reshape(len(sets), 4)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(node.view(np.int64)),
-                 *(pa.array(sketch[:, i]) for i in range(4)), lists],
-                names=["id", "text_key", "size", "node", *_SKETCH, "signatures"])
+                [batch["id"], batch["text_key"], pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array(_digests(sets).view(np.int64)), *(pa.array(sketch[:, i]) for i in range(4))],
+                names=["id", "text_key", "size", "node", *_SKETCH])
     return work
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(width: int, percent: int):
     """A row per signature; ``rank`` holds the node, in an order that differs from signature to signature."""
-    for batch in batches:
-        nodes = batch["node"].to_numpy().view(np.uint64)
-        lengths = batch["signatures"].value_lengths().to_numpy()
-        signature = batch["signatures"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        rank = (np.repeat(nodes, lengths) ^ signature) * _STEP
-        yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(rank.view(np.int64))],
-                                         names=["signature", "rank"])
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [*shingle_sets(batch["text"], width)]
+            nodes, first = np.unique(_digests(sets), return_index=True)
+            signed = [signatures(sets[i], percent) for i in first]
+            signature = np.concatenate([*signed, np.zeros(0, np.uint64)])
+            rank = (np.repeat(nodes, [len(x) for x in signed]) ^ signature) * _STEP
+            yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(rank.view(np.int64))],
+                                             names=["signature", "rank"])
+    return work
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +142,14 @@ def _may_link(percent: int) -> Column:
         F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, rows: DataFrame, width: int,
+           percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose whole sets reach the similarity."""
+    pairs = materialize(spark, pairs, "candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    texts = rows.select("text_key", "text").join(wanted.select("text_key", "node"), "text_key").dropDuplicates(["text_key"])
+    sets = materialize(spark, texts.select("node", "text").mapInArrow(
+        _whole_sets(width), "node long, elements array<long>"), "sets")
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -168,20 +174,15 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     schema = StructType(rows.select("id", "text_key").schema.fields)
     for name in ("size", "node", *_SKETCH):
         schema = schema.add(name, LongType())
-    prints = rows.mapInArrow(_fingerprints(width, percent), schema.add("signatures", ArrayType(LongType())))
-    prints = materialize(spark, prints, "fingerprints")
+    prints = materialize(spark, rows.mapInArrow(_fingerprints(width), schema), "fingerprints")
 
-    signed = prints.where(F.size("signatures") > 0).select("node", "signatures").mapInArrow(
-        _signed, "signature long, rank long")
+    signed = rows.select("text").mapInArrow(_signed(width, percent), "signature long, rank long")
     shared = materialize(spark, signed.repartition("signature").sortWithinPartitions("signature", "rank").mapInArrow(
         _shared, "signature long, node long, leader long"), "shared-signatures")
     members = shared.select("signature", "node").unionByName(
         shared.select("signature", F.col("leader").alias("node")).distinct())
     nodes = materialize(spark, prints.select("node", "size", *_SKETCH, "text_key").join(
         members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "nodes")
-    texts = rows.select("text_key", "text").join(nodes.select("text_key", "node"), "text_key").dropDuplicates(["node"])
-    sets = materialize(spark, texts.select("node", "text").mapInArrow(
-        _whole_sets(width), "node long, elements array<long>"), "sets")
 
     nearest = Window.partitionBy("a.node").orderBy("apart", "b.node")
     first = (shared.select("node", "leader").distinct().alias("p")
@@ -190,18 +191,17 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
              .withColumn("apart", sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in _SKETCH), F.lit(0)))
              .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= NEAREST)
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    groups = connected_components(spark, _links(first, sets, percent))
+    groups = connected_components(spark, _links(spark, first, nodes, rows, width, percent))
 
-    placed = members.join(nodes, "node").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = materialize(spark, placed.join(mixed.where("low < high").select("signature"), "signature", "left_semi"),
-                         "unsettled")
+    placed = materialize(spark, placed.join(mixed.where("low < high").select("signature"), "signature", "left_semi")
+                         .join(nodes.drop("text_key"), "node"), "unsettled")
     rest = (placed.alias("a").join(placed.alias("b"), (F.col("a.signature") == F.col("b.signature"))
                                    & (F.col("a.node") < F.col("b.node"))
                                    & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    groups = connected_components(spark, _links(rest, sets, percent).unionByName(
+    groups = connected_components(spark, _links(spark, rest, nodes, rows, width, percent).unionByName(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     named = (prints.where("size > 0").groupBy("node").agg(F.min("id").alias("id")).join(groups, "node", "left")
