@@ -19,57 +19,62 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cafecast.llm import files
 from cafecast.llm.elias_fano import EliasFano
+from cafecast.llm.text import Slice, delimiters, slices
 from cafecast.session import materialize, run_folder
 
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 3 << 18
+ENCODE_BYTES = 8 << 20
 READ_IDS = 1 << 21
-_CUT = "\x1e"
+_VISIBLE = ~delimiters((0x00, 0x20), (0x7F, 0xFF))
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece only once.
 
     Such a tokenizer never merges across a space that follows a character other than white space, so a text
-    can be cut before those spaces.  The ids of pieces are kept for later batches, up to ``KNOWN_WORDS``.
+    can be cut before those spaces.  The ids of pieces are kept for later texts, up to ``KNOWN_WORDS``.  As a
+    broadcast value an encoder lives as long as the Python worker it was sent to, and so serves all its tasks.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.forget()
 
+    def __reduce__(self):
+        return Encoder, (self.definition,)
+
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, and how many each text has; null counts as empty."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        marked = pc.replace_substring_regex(texts, r"([^\s\p{Z}\x{85}\x0b\x1c-\x1f]) ", rf"\1{_CUT} ")
-        marked = pc.if_else(pc.match_substring(texts, _CUT), texts, marked)
-        pieces = pc.split_pattern(marked, _CUT)
-        own = np.flatnonzero(pc.match_substring(texts, _CUT).to_numpy(zero_copy_only=False))
-        coded = pieces.flatten().dictionary_encode()
-        places = self._places(coded.dictionary.to_pylist())
-        piece = places[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
+    def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice one after another, and how many each text has."""
+        data, bounds = part.data, part.bounds
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds) - 1, np.int64)
+        # Before the space: a visible ASCII character or a two-byte letter; all white space above U+00A0 is longer.
+        visible = _VISIBLE[data]
+        visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+        cut = data == 0x20
+        cut[1:] &= visible[:-1]
+        cut[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(cut)
+        pieces = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
+        piece = self._places(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
         sizes = self.ends[piece + 1] - self.ends[piece]
         ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.ends[piece] - np.cumsum(sizes) + sizes, sizes)]
-        edges = np.concatenate([[0], np.cumsum(sizes)])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
-        if not len(own):
-            return ids, np.diff(edges)
-        parts = [ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]  # the cut mark itself is in a text
-        for i in own:
-            whole = self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids
-            parts[i] = np.array(whole, np.uint32)
-        return np.concatenate(parts), np.array([len(x) for x in parts])
+        return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)])
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         if len(self.known) > KNOWN_WORDS:
@@ -90,21 +95,21 @@ class Encoder:
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
 
-def _write(folder: str, definition: str, end_id: int, width: int):
+def _write(folder: str, encoder: Broadcast[Encoder], end_id: int, width: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
         path = files.attempt_path(folder, f"shard-{TaskContext.get().partitionId():06d}", ".tokens")
         named, there, lengths = ([np.zeros(0, x)] for x in (np.int64, bool, np.int64))
         with files.create(path) as out:
-            for batch in batches:
-                ids, sizes = encoder.encode(batch["text"])
+            for named_ids, part in ((b["id"], x) for b in batches for x in slices(b["text"], ENCODE_BYTES)):
+                ids, sizes = encoder.value.encode(part)
+                keys = named_ids[part.first:part.last]
                 whole = np.full(len(ids) + len(sizes), end_id, f"<u{width}")
                 kept = np.ones(len(whole), bool)
                 kept[np.cumsum(sizes + 1) - 1] = False
                 whole[kept] = ids
                 out.write(whole.tobytes())
-                named.append(pc.fill_null(batch["id"], 0).to_numpy())
-                there.append(pc.is_valid(batch["id"]).to_numpy(zero_copy_only=False))
+                named.append(pc.fill_null(keys, 0).to_numpy())
+                there.append(pc.is_valid(keys).to_numpy(zero_copy_only=False))
                 lengths.append(sizes + 1)
             named, there, lengths = (np.concatenate(x) for x in (named, there, lengths))
             unnamed = len(named) - int(there.sum())
@@ -131,16 +136,14 @@ def write_token_shards(spark: SparkSession, docs: DataFrame, tokenizer_file: str
     table has no shards.  Returns ``shard, path, n_tokens`` and ``start``, the ids in all shards before.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
-        definition = source.read()
-    from tokenizers import Tokenizer
-
-    width = 2 if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        encoder = Encoder(source.read())
+    width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     order = order or [F.col(id_col)]
     keys = [f"key{i}" for i in range(len(order))]
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        *(x.alias(k) for x, k in zip(order, keys, strict=True)))
     shards = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("id", "text").mapInArrow(
-        _write(folder, definition, end_id, width), "shard long, path string, n_tokens long")
+        _write(folder, spark.sparkContext.broadcast(encoder), end_id, width), "shard long, path string, n_tokens long")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return materialize(spark, shards, "token-shards").withColumn(
         "start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
@@ -190,7 +193,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_shards(shards: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Where each document of the shards lies: ``id_col``, ``start`` and ``n_tokens`` in ids, and the CRC-32 of
     its ids as little-endian 32-bit numbers."""
-    return shards.select("path", "start").repartition("path").mapInArrow(
+    return shards.select("path", "start").repartition(max(1, shards.count()), "path").mapInArrow(
         _read, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col)
 
 
