@@ -16,9 +16,9 @@ from cafecast.functions.text import _col
 # decimals, so they come out null, and 18 fractional digits keep truncation exact.
 _WIDE = "decimal(38,18)"
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 _PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
 

@@ -118,13 +118,13 @@ def status_summary(validated: DataFrame, value_name: str, input_name: str = "inp
 
 
 def null_row_rate(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Lines, lines with a null in any sale column, and their percentage (2 places, halves up)."""
+    """Lines, lines with a null in any sale column, and their percentage (2 places, halves up; null without lines)."""
     any_null = F.lit(False)
     for c in columns or SALE_COLUMNS:
         any_null = any_null | F.col(c).isNull()
     counts = clean.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(any_null).alias("rows_with_null"))
-    pct = F.round(F.col("rows_with_null").cast("decimal(38,0)") * 100
-                  / F.col("total_rows").cast("decimal(38,0)"), 2)
+    pct = F.round(F.try_divide(F.col("rows_with_null").cast("decimal(38,0)") * 100,
+                               F.col("total_rows").cast("decimal(38,0)")), 2)
     return counts.select("total_rows", "rows_with_null", pct.cast("double").alias("null_row_pct"))
 
 

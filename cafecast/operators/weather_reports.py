@@ -132,20 +132,35 @@ def weather_label_counts(features: DataFrame) -> DataFrame:
     ).orderBy("label_kind", "label")
 
 
-def revenue_by_temperature(by_date: DataFrame) -> DataFrame:
-    return (by_date.where(F.col("temperature_mean").isNotNull()).groupBy("temperature_mean")
-            .agg(money_sum(line_revenue()).alias("revenue")).orderBy("temperature_mean"))
+def _by_measure(days: DataFrame, clean_weather: DataFrame, measure: str, total: str) -> DataFrame:
+    """Attach daily totals to every location's weather of the day and sum them per value of ``measure``.
+
+    This equals joining each sale with every location by date, without building that product.
+    """
+    weather = clean_weather.where(F.col(measure).isNotNull()).select("date", measure)
+    joined = days.join(weather, days["transaction_date"] == weather["date"])
+    return joined.groupBy(measure).agg(F.sum(total).alias(total))
+
+
+def revenue_by_temperature(sales: DataFrame, clean_weather: DataFrame) -> DataFrame:
+    days = sales.groupBy("transaction_date").agg(money_sum(line_revenue()).alias("revenue"))
+    return (_by_measure(days, clean_weather, "temperature_mean", "revenue")
+            .select("temperature_mean", F.col("revenue").cast(MONEY).alias("revenue")).orderBy("temperature_mean"))
 
 
-def units_by_product_type(by_date: DataFrame) -> DataFrame:
-    return (by_date.where(F.col("product_type").isNotNull()).groupBy("product_type")
-            .agg(F.sum("transaction_qty").cast("bigint").alias("transaction_qty"))
+def units_by_product_type(sales: DataFrame, clean_weather: DataFrame) -> DataFrame:
+    """Units per product type, each sale counted once per location with weather that day, at least once."""
+    days = (sales.where(F.col("product_type").isNotNull()).groupBy("transaction_date", "product_type")
+            .agg(F.sum("transaction_qty").alias("units")))
+    locations = clean_weather.groupBy(F.col("date").alias("transaction_date")).agg(F.count("*").alias("locations"))
+    return (days.join(locations, "transaction_date", "left").groupBy("product_type")
+            .agg(F.sum(F.col("units") * F.coalesce("locations", F.lit(1))).cast("bigint").alias("transaction_qty"))
             .orderBy(F.col("transaction_qty").desc(), "product_type"))
 
 
-def units_by_rain(by_date: DataFrame) -> DataFrame:
-    return (by_date.where(F.col("rain_sum").isNotNull()).groupBy("rain_sum")
-            .agg(F.sum("transaction_qty").cast("bigint").alias("transaction_qty")).orderBy("rain_sum"))
+def units_by_rain(sales: DataFrame, clean_weather: DataFrame) -> DataFrame:
+    days = sales.groupBy("transaction_date").agg(F.sum("transaction_qty").cast("bigint").alias("transaction_qty"))
+    return _by_measure(days, clean_weather, "rain_sum", "transaction_qty").orderBy("rain_sum")
 
 
 def serve_sales_weather(joined: DataFrame) -> DataFrame:

@@ -149,8 +149,8 @@ def publish_weather_correlation(spark: SparkSession, root: str, analysis_date: s
     tables.replace(spark, weather_reports.daily_weather_summary(joined), path_of(root, "weather_sales_summary"))
     summary = tables.read_output(spark, path_of(root, "weather_sales_summary"))
     stamp = F.lit(analysis_date).cast("date") if analysis_date else None
-    tables.replace(spark, weather_reports.correlation_report(summary, stamp),
-                   path_of(root, "weather_correlation_results"))
+    tables.upsert(spark, weather_reports.correlation_report(summary, stamp),
+                  path_of(root, "weather_correlation_results"), ["analysis_date", "metric"])
 
 
 # Tables the refresh writes, in the order they are reported.
@@ -289,16 +289,19 @@ def sales_analytics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_historic_sales(spark, root).select(*SALE_COLUMNS, "product_group")
 
 
-def weather_correlation_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations and per-label mean revenue, after writing the shop-day summary table."""
+def weather_correlation_publish(spark: SparkSession, data_dir: str, analysis_date: str | None = None) -> DataFrame:
+    """Correlations and per-label mean revenue of ``analysis_date`` (today), after writing the shop-day summary."""
     root = run_folder(spark, "weather-correlation")
     tables.replace(spark, joined_sales_weather(spark, data_dir), path_of(root, "sales_weather_joined"))
-    publish_weather_correlation(spark, root)
+    publish_weather_correlation(spark, root, analysis_date)
     return tables.read_output(spark, path_of(root, "weather_correlation_results"))
 
 
-def history_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh every history table from the raw inputs; one row per table with its row count."""
+def history_batch_refresh(spark: SparkSession, data_dir: str, analysis_date: str | None = None) -> DataFrame:
+    """Refresh every history table from the raw inputs; one row per table with its row count.
+
+    The correlation report is stamped with ``analysis_date`` (today); reports of other dates stay.
+    """
     root = run_folder(spark, "history-refresh")
-    refresh_history(spark, data_dir, root)
+    refresh_history(spark, data_dir, root, analysis_date)
     return refresh_report(spark, root)

@@ -169,12 +169,12 @@ def sales_weather_by_date_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.revenue_by_temperature(sales_weather_by_date_only(spark, data_dir))
+    return weather_reports.revenue_by_temperature(accepted_sales(spark, data_dir), clean_weather(spark, data_dir))
 
 
 def units_by_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.units_by_product_type(sales_weather_by_date_only(spark, data_dir))
+    return weather_reports.units_by_product_type(accepted_sales(spark, data_dir), clean_weather(spark, data_dir))
 
 
 def units_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.units_by_rain(sales_weather_by_date_only(spark, data_dir))
+    return weather_reports.units_by_rain(accepted_sales(spark, data_dir), clean_weather(spark, data_dir))

@@ -1,8 +1,7 @@
 """Decoding of landed JSON messages (forecasts and live sales).
 
-Payloads are parsed with ``from_json`` against an all-text schema plus a
-corrupt-record column, so a cut-short, empty or non-object payload is detected
-instead of raising.  Values are then typed with the same parsers as the till
+Payloads are parsed with ``from_json`` against an all-text schema, so a
+cut-short, empty or non-object payload gives null instead of raising.  Values are then typed with the same parsers as the till
 export.  Number literals are captured from the payload text itself, because
 Spark re-renders parsed numbers (``4.80`` would come back as ``4.8``).
 """
@@ -15,8 +14,6 @@ from pyspark.sql import types as T
 
 from cafecast.functions.parsing import parse_iso_date, parse_long
 
-CORRUPT = "_corrupt_record"
-
 FORECAST_FIELDS = ["store_location", "latitude", "longitude", "date", "weather_code",
                    "temperature_mean", "temperature_max", "temperature_min", "rain_sum",
                    "snowfall_sum", "wind_speed_10m_max", "fetched_at"]
@@ -31,17 +28,16 @@ SALE_FIELDS = ["transaction_id", "transaction_date", "transaction_time", "transa
 _NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
 
 
-def _text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_object(payload: Column, fields: list[str]) -> Column:
-    """Struct of the payload's fields as text; null when it is not one complete JSON object."""
-    parsed = F.from_json(payload, _text_schema(fields),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                          "allowNonNumericNumbers": "true"})
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+    """Struct of the payload's fields as text; null when it is not one complete JSON object.
+
+    The payload is parsed as the only element of a list, because the parser stops at the end of a
+    value: text or a second object after the first would otherwise go unnoticed.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema,
+                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    return F.when(payload.rlike(r"^\s*\{[\s\S]*\}\s*\z") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
 
 
 def number_literal(payload: Column, field: str) -> Column:

@@ -19,58 +19,9 @@ from pyspark.sql import functions as F
 from cafecast.session import run_folder
 
 
-# Fact tables whose scans are spread over all cores when they arrive in too few splits.
-FACT_TABLES = {"till_export", "sales_feed", "forecast_feed"}
-
-
-# Spread copies already written in this application, by the identity of their input files.
-_SPREAD_COPIES: dict[tuple, str] = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(spark, df, reuse=True) if name in FACT_TABLES else df
-
-
-def _file_identity(spark: SparkSession, df: DataFrame) -> tuple:
-    """Application, and path, length and modification time of every input file."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stats = []
-    for f in sorted(df.inputFiles()):
-        hpath = jvm.org.apache.hadoop.fs.Path(f)
-        status = hpath.getFileSystem(conf).getFileStatus(hpath)
-        stats.append((f, status.getLen(), status.getModificationTime()))
-    return (spark.sparkContext.applicationId, tuple(stats))
-
-
-def spread(spark: SparkSession, df: DataFrame, reuse: bool = False) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
-
-    A file written as one row group scans as a single task however many cores
-    there are.  Such an input is written once, round-robin over as many files
-    as cores, and read back.  A plain ``repartition`` would not do: the
-    optimizer pushes inferred filters (with their parsing expressions) below
-    the exchange, back into the single scan task.  Large inputs already come
-    in many splits, so they are left as they are and keep their scan-side
-    filters and column pruning.
-
-    With ``reuse``, a copy written earlier in the same application from the
-    same files (same paths, lengths and modification times) is read instead of
-    writing a new one.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    key = _file_identity(spark, df) if reuse else None
-    if key is not None and key in _SPREAD_COPIES and _exists(spark, _SPREAD_COPIES[key]):
-        return spark.read.parquet(_SPREAD_COPIES[key])
-    path = f"{run_folder(spark, 'spread')}/data"
-    df.repartition(cores).write.mode("overwrite").parquet(path)
-    if key is not None:
-        _SPREAD_COPIES[key] = path
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -156,7 +107,8 @@ def upsert_partitioned(spark: SparkSession, df: DataFrame, path: str, keys: list
     stored row whose key is being replaced (a row may move between
     partitions).  Their merged content is staged first, then swapped in with
     dynamic partition overwrite, so untouched partitions are never read or
-    written.  ``df`` holds at most one row per key and no null partition value.
+    written; a partition whose last row has moved away is overwritten with no
+    rows.  ``df`` holds at most one row per key and no null partition value.
     """
     if not _exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
@@ -171,3 +123,6 @@ def upsert_partitioned(spark: SparkSession, df: DataFrame, path: str, keys: list
     merged.write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
+    left = {r[0] for r in spark.read.parquet(staged).select(partition_by).distinct().collect()}
+    for value in set(touched) - left:
+        merged.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")

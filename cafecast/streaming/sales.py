@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cafecast.functions.money import line_revenue, money_sum
 from cafecast.operators.quality import SALE_COLUMNS, clean_sales, validate_sales
 from cafecast.sources.messages import decode_sales
-from cafecast.sources.tables import spread
 from cafecast.streaming.common import batch_folder, folder_exists, start
 
 CURATED_COLUMNS = ["message_id", *SALE_COLUMNS, "is_synthetic"]
@@ -28,7 +27,7 @@ def landing_stream(spark: SparkSession, feed: DataFrame, raw_path: str, log_path
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         target = batch_folder(raw_path, batch_id)
-        landed = decode_sales(spread(session, batch))
+        landed = decode_sales(batch)
         landed.withColumn("received_at", F.current_timestamp()).write.mode("overwrite").parquet(target)
         size = session.read.parquet(target).count()
         log = session.createDataFrame([(batch_id, size)], "batch_id bigint, batch_size bigint")
@@ -42,7 +41,7 @@ def landing_stream(spark: SparkSession, feed: DataFrame, raw_path: str, log_path
 def route_batch(batch: DataFrame, batch_id: int, curated_path: str, rejects_path: str) -> None:
     """Validate one landed batch and append its curated and rejected rows under ``batch_id``."""
     session = batch.sparkSession
-    clean = clean_sales(spread(session, batch), keep=["message_id", "is_synthetic"])
+    clean = clean_sales(batch, keep=["message_id", "is_synthetic"])
     validated = validate_sales(clean, "message_id").persist()
     try:
         accepted = validated.where(F.col("status") == "accepted").select(*CURATED_COLUMNS)

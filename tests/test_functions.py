@@ -146,3 +146,23 @@ def test_weather_rules_and_repeats(spark):
     for r in judged:
         outcome = "invalid" if r["failed"] else ("repeat" if r["is_repeat"] else "valid")
         assert outcome == r["expected"], r
+
+
+def test_only_one_complete_object_is_decoded(spark):
+    from cafecast.sources.messages import decode_forecasts
+
+    # Payloads made up for this test.
+    payloads = {'{"date":"2024-01-01"}': True, ' {"latitude": NaN}\n': True, "{}": True, '{"a":1} x': False,
+                '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, "{'date':'2024-01-01'}": False, '{"a":': False,
+                "": False, "[{}]": False, "null": False, '"x"': False}
+    feed = spark.createDataFrame([*enumerate(payloads)], "message_id long, payload string")
+    got = {r.message_id: r.is_valid for r in decode_forecasts(feed).collect()}
+    assert got == dict(enumerate(payloads.values()))
+
+
+def test_text_after_a_time_or_date_makes_it_null(spark):
+    from cafecast.functions.parsing import parse_date, parse_time
+
+    row = spark.createDataFrame([("07:06:05\n", "2024-01-05\n")], "t string, d string").select(
+        parse_time("t").alias("t"), parse_date("d").alias("d")).first()
+    assert (row.t, row.d) == (None, None)

@@ -101,3 +101,23 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "p").collect())
     assert got == [(1, "a", 1), (2, "B", 3), (3, "c", 2), (4, "d", 1)]
     assert sorted(os.listdir(os.path.join(path.replace("file:", ""), "p=2"))) == untouched
+
+
+def test_partition_left_by_its_last_row_is_emptied(spark):
+    path = f"{run_folder(spark, 'emptied-partition-test')}/t"
+    schema = "k long, v string, p int"
+    tables.upsert_partitioned(spark, spark.createDataFrame([(1, "a", 1), (2, "b", 2)], schema), path, ["k"], "p")
+    tables.upsert_partitioned(spark, spark.createDataFrame([(1, "A", 2)], schema), path, ["k"], "p")
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "p").collect()) == [
+        (1, "A", 2), (2, "b", 2)]
+
+
+def test_correlation_reports_of_other_dates_stay(spark, small_dir):
+    root = run_folder(spark, "correlation-history-test")
+    tables.replace(spark, history.joined_sales_weather(spark, small_dir), history.path_of(root, "sales_weather_joined"))
+    for day in ("2025-01-01", "2025-01-02", "2025-01-02"):
+        history.publish_weather_correlation(spark, root, day)
+    report = tables.read_output(spark, history.path_of(root, "weather_correlation_results"))
+    counts = {str(r.analysis_date): r["count"] for r in report.groupBy("analysis_date").count().collect()}
+    assert set(counts) == {"2025-01-01", "2025-01-02"}
+    assert len(set(counts.values())) == 1
