@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
 # splitting for hot keys, and partition coalescing after shuffles.
@@ -53,12 +55,36 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cafecast-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, df, name: str):
+def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back; Spark removes the shuffle files of the write, which nothing needs any more."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(key, before)
+    return spark.read.parquet(path)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh run folder and return it read back.
 
     This cuts the lineage (a lost executor re-reads the files instead of
     recomputing the plan) and, unlike ``checkpoint()``, computes the plan once.
     """
-    path = f"{run_folder(spark, name)}/data"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _write(spark, df, f"{run_folder(spark, name)}/data")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function ``(df, name)`` that works like ``materialize``, whose tables are removed when the block ends.
+
+    Nothing that is still to be computed afterwards may read them.
+    """
+    folder = run_folder(spark, job)
+    try:
+        yield lambda df, name: _write(spark, df, f"{folder}/{name}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
