@@ -1,11 +1,15 @@
 """Near copies by the Jaccard similarity of word n-grams, found through PartEnum signatures.
 
 Two sets that reach the similarity differ in a bounded number of elements.  The hash domain is cut
-into groups, enough of them that one group must hold at most one of the differences, and each group
-into three parts; a signature stands for the elements of two of the three.  Whatever the one
-difference is, one of the three choices leaves it out, so two sufficiently similar sets always share
-a signature.  Sizes are dealt into bands first, and a set signs for every band that a larger partner
-may lie in.  Sets that share a signature are candidates; links are decided on the whole sets.
+into groups, enough of them that some groups must hold at most one of the differences, and each group
+into parts; a signature stands for the elements of all parts of a group but one.  Whatever the one
+difference is, a choice leaves it out, so two sufficiently similar sets always share signatures.
+Sizes are dealt into bands first, and a set signs for every band that a larger partner may lie in.
+Sets that share a signature are candidates; links are decided on the whole sets.
+
+Signatures of few or no elements are shared by many unrelated sets.  There are more groups than needed,
+so that similar sets share at least a known number of signatures, and each set leaves out fewer than that
+number of its own, those with the fewest elements.  Of the shared ones some are then left in both sets.
 """
 
 from __future__ import annotations
@@ -20,12 +24,14 @@ from pyspark.sql.types import LongType, StructType
 
 from cafecast.llm.components import connected_components
 from cafecast.llm.text import SPACES, find_words, mix, ragged, slices
-from cafecast.session import materialize
+from cafecast.session import materialize, scratch_tables
 
-_PARTS = 3
+_PARTS = 2
+_SPARE = 4  # one group more for this many differences
 _STEP = np.uint64(0xD1342543DE82EF95)
 _UNSTEP = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
-_SKETCH = ["s0", "s1", "s2", "s3"]
+_SKETCH_BITS = 10
+_SKETCH = [f"s{i}" for i in range((1 << _SKETCH_BITS) // 64)]
 NEAREST = 3
 
 
@@ -55,18 +61,27 @@ def size_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
         low = high
 
 
+def _all_but_one(parts: np.ndarray) -> np.ndarray:
+    """For each part the sum over the other parts of its group."""
+    groups = parts.reshape(-1, _PARTS)
+    return (groups.sum(axis=1, dtype=parts.dtype, keepdims=True) - groups).ravel()
+
+
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """PartEnum signatures of one set.  Where sets of a band must be equal to be similar there are none."""
     found = [np.zeros(0, np.uint64)]
     for band, distance in size_bands(len(elements), percent):
         if distance:
-            groups = distance // 2 + 1
+            groups = (distance + distance // _SPARE) // 2 + 1
+            shared = 2 * groups - distance  # a group's first difference leaves one signature, the next one none
+            cells = ((elements >> np.uint64(8)) % np.uint64(groups * _PARTS)).astype(np.int64)
             parts = np.zeros(groups * _PARTS, np.uint64)
-            np.add.at(parts, (elements >> np.uint64(8)) % np.uint64(groups * _PARTS), elements)
-            parts = parts.reshape(groups, _PARTS)
-            others = parts.sum(axis=1, dtype=np.uint64, keepdims=True) - parts
-            place = np.arange(groups * _PARTS, dtype=np.uint64).reshape(groups, _PARTS)
-            found.append(mix(others + mix(place + np.uint64(band << 32))).ravel())
+            np.add.at(parts, cells, elements)
+            others = _all_but_one(parts)
+            sizes = _all_but_one(np.bincount(cells, minlength=len(parts)))
+            place = np.arange(len(parts), dtype=np.uint64)
+            signed = mix(others + mix(place + np.uint64(band << 32)))
+            found.append(signed[sizes >= np.partition(sizes, shared - 1)[shared - 1]])
     return np.concatenate(found)
 
 
@@ -79,11 +94,13 @@ def _fingerprints(width: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [*shingle_sets(batch["text"], width)]
-            odd = [np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint8) & 1 for x in sets]
-            sketch = np.array([np.packbits(x).view(np.int64) for x in odd], np.int64).reshape(len(sets), 4)
+            odd = [np.bincount((x >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64), minlength=1 << _SKETCH_BITS) & 1
+                   for x in sets]
+            sketch = np.array([np.packbits(x.astype(np.uint8)).view(np.int64) for x in odd],
+                              np.int64).reshape(len(sets), len(_SKETCH))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["text_key"], pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array(_digests(sets).view(np.int64)), *(pa.array(sketch[:, i]) for i in range(4))],
+                 pa.array(_digests(sets).view(np.int64)), *(pa.array(x) for x in sketch.T.copy())],
                 names=["id", "text_key", "size", "node", *_SKETCH])
     return work
 
@@ -135,26 +152,32 @@ def _whole_sets(width: int):
     return work
 
 
+def _apart() -> Column:
+    """In how many hash ranges the parities of the element counts of ``a`` and ``b`` differ."""
+    return sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in _SKETCH), F.lit(0))
+
+
 def _may_link(percent: int) -> Column:
     """Parities of element counts differ no more than the sets do, so this holds for every linked pair."""
-    apart = sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in _SKETCH), F.lit(0))
-    return (apart * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)) & (
+    return (_apart() * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)) & (
         F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent)
 
 
-def _links(spark: SparkSession, pairs: DataFrame, nodes: DataFrame, rows: DataFrame, width: int,
-           percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose whole sets reach the similarity."""
-    pairs = materialize(spark, pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    texts = rows.select("text_key", "text").join(wanted.select("text_key", "node"), "text_key").dropDuplicates(["text_key"])
-    sets = materialize(spark, texts.select("node", "text").mapInArrow(
-        _whole_sets(width), "node long, elements array<long>"), "sets")
-    left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(common * (100 + percent) >= (F.size("left") + F.size("right")) * percent).select("a", "b"))
+def _link(spark: SparkSession, pairs: DataFrame, known: DataFrame | None, nodes: DataFrame, rows: DataFrame,
+          width: int, percent: int) -> DataFrame:
+    """Components of the pairs ``a, b`` of nodes whose whole sets reach the similarity, and of ``known`` links."""
+    with scratch_tables(spark, "jaccard-links") as scratch:
+        pairs = scratch(pairs, "candidates")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+        texts = rows.select("text_key", "text").join(wanted.select("text_key", "node"), "text_key")
+        sets = scratch(texts.dropDuplicates(["text_key"]).select("node", "text").mapInArrow(
+            _whole_sets(width), "node long, elements array<long>"), "sets")
+        left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
+        right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
+        common = F.size(F.array_intersect("left", "right"))
+        links = (pairs.join(left, "a").join(right, "b")
+                 .where(common * (100 + percent) >= (F.size("left") + F.size("right")) * percent).select("a", "b"))
+        return connected_components(spark, links if known is None else links.unionByName(known))
 
 
 def jaccard_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -176,33 +199,34 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         schema = schema.add(name, LongType())
     prints = materialize(spark, rows.mapInArrow(_fingerprints(width), schema), "fingerprints")
 
-    signed = rows.select("text").mapInArrow(_signed(width, percent), "signature long, rank long")
-    shared = materialize(spark, signed.repartition("signature").sortWithinPartitions("signature", "rank").mapInArrow(
-        _shared, "signature long, node long, leader long"), "shared-signatures")
-    members = shared.select("signature", "node").unionByName(
-        shared.select("signature", F.col("leader").alias("node")).distinct())
-    nodes = materialize(spark, prints.select("node", "size", *_SKETCH, "text_key").join(
-        members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "nodes")
-
-    nearest = Window.partitionBy("a.node").orderBy("apart", "b.node")
-    first = (shared.select("node", "leader").distinct().alias("p")
-             .join(nodes.alias("a"), F.col("p.node") == F.col("a.node"))
-             .join(nodes.alias("b"), F.col("p.leader") == F.col("b.node")).where(_may_link(percent))
-             .withColumn("apart", sum((F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in _SKETCH), F.lit(0)))
-             .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= NEAREST)
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    groups = connected_components(spark, _links(spark, first, nodes, rows, width, percent))
-
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = materialize(spark, placed.join(mixed.where("low < high").select("signature"), "signature", "left_semi")
+    with scratch_tables(spark, "jaccard") as scratch:
+        signed = rows.select("text").mapInArrow(_signed(width, percent), "signature long, rank long")
+        shared = scratch(signed.repartition("signature").sortWithinPartitions("signature", "rank").mapInArrow(
+            _shared, "signature long, node long, leader long"), "shared-signatures")
+        members = shared.select("signature", "node").unionByName(
+            shared.select("signature", F.col("leader").alias("node")).distinct())
+        nodes = scratch(prints.select("node", "size", *_SKETCH, "text_key").join(
+            members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "nodes")
+
+        nearest = Window.partitionBy("a.node").orderBy("apart", "b.node")
+        first = (shared.select("node", "leader").distinct().alias("p")
+                 .join(nodes.alias("a"), F.col("p.node") == F.col("a.node"))
+                 .join(nodes.alias("b"), F.col("p.leader") == F.col("b.node")).where(_may_link(percent))
+                 .withColumn("apart", _apart())
+                 .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= NEAREST)
+                 .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+        groups = _link(spark, first, None, nodes, rows, width, percent)
+
+        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        placed = scratch(placed.join(mixed.where("low < high").select("signature"), "signature", "left_semi")
                          .join(nodes.drop("text_key"), "node"), "unsettled")
-    rest = (placed.alias("a").join(placed.alias("b"), (F.col("a.signature") == F.col("b.signature"))
-                                   & (F.col("a.node") < F.col("b.node"))
-                                   & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    groups = connected_components(spark, _links(spark, rest, nodes, rows, width, percent).unionByName(
-        groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        rest = (placed.alias("a").join(placed.alias("b"), (F.col("a.signature") == F.col("b.signature"))
+                                       & (F.col("a.node") < F.col("b.node"))
+                                       & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
+                .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+        groups = _link(spark, rest, groups.select(F.col("node").alias("a"), F.col("component").alias("b")),
+                       nodes, rows, width, percent)
 
     named = (prints.where("size > 0").groupBy("node").agg(F.min("id").alias("id")).join(groups, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
