@@ -169,8 +169,8 @@ def _link(spark: SparkSession, pairs: DataFrame, known: DataFrame | None, nodes:
     with scratch_tables(spark, "jaccard-links") as scratch:
         pairs = scratch(pairs, "candidates")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-        texts = rows.select("text_key", "text").join(wanted.select("text_key", "node"), "text_key")
-        sets = scratch(texts.dropDuplicates(["text_key"]).select("node", "text").mapInArrow(
+        texts = rows.select("text_key", "text").dropDuplicates(["text_key"])  # before the join, so copies stay apart
+        sets = scratch(texts.join(wanted.select("text_key", "node"), "text_key").select("node", "text").mapInArrow(
             _whole_sets(width), "node long, elements array<long>"), "sets")
         left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
         right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
