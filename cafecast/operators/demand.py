@@ -9,6 +9,8 @@ and bands, expanded from a scalar subquery that returns their array.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,8 +197,8 @@ FAULT_KINDS = [
 TEXT_SALE_COLUMNS = ["transaction_id", "transaction_date", "transaction_time", "transaction_qty", "store_id",
                      "store_location", "product_id", "unit_price", "product_category", "product_type",
                      "product_detail"]
-# Rows per window bucket when looking up an earlier id of the same shop-day.
-_DUPLICATE_BUCKET = 4096
+# Line numbers per window when looking up the previous id of the same shop-day.
+_LOOKBACK_LINES = 4096
 
 
 def sales_as_text(sales: DataFrame, order_col: str = "line_no") -> DataFrame:
@@ -207,20 +209,36 @@ def sales_as_text(sales: DataFrame, order_col: str = "line_no") -> DataFrame:
           for c in TEXT_SALE_COLUMNS])
 
 
+def _with_previous_id(sales: DataFrame, order_col: str) -> DataFrame:
+    """Add ``_previous_id``, the id on the previous row of the same shop-day.
+
+    Windows span a range of lines each, so none holds a whole hot shop-day; the first row of
+    a range takes the last id of the shop-day's range before.
+    """
+    day = ["store_id", "transaction_date"]
+    ranged = sales.withColumn("_range", F.floor(F.col(order_col) / _LOOKBACK_LINES))
+    lasts = ranged.groupBy(*day, "_range").agg(F.max(F.struct(order_col, "transaction_id")).alias("_last"))
+    before = lasts.select(*(F.col(c).alias(f"_{c}") for c in day), F.col("_range").alias("_of"),
+                          F.lag("_last.transaction_id").over(Window.partitionBy(*day).orderBy("_range")).alias("_before"))
+    rows = Window.partitionBy(*day, "_range").orderBy(order_col)
+    ranged = ranged.withColumns({"_previous_id": F.lag("transaction_id").over(rows), "_place": F.row_number().over(rows)})
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in day])
+    return (ranged.join(before, same & (F.col("_range") == F.col("_of")), "left")
+            .withColumn("_previous_id", F.when(F.col("_place") == 1, F.col("_before")).otherwise(F.col("_previous_id"))))
+
+
 def inject_faults(text_sales: DataFrame, seed: int = 42, rate: float = 0.05,
                   order_col: str = "line_no") -> DataFrame:
     """Give about ``rate`` of the rows one of fourteen equally likely faults; adds ``fault``.
 
-    The duplicate fault copies the id of the previous row of the same shop-day
-    (looked up inside buckets of consecutive rows, so no window holds a whole
-    hot shop-day); on a bucket's first row it changes nothing.
+    The duplicate fault copies the id of the previous row of the same shop-day.
+    Rows that their fault leaves as they were (the first of a shop-day, a field
+    that was null before) have none.
     """
     u_row = uniform(seed, order_col, F.lit("row"))
     kind = F.floor(uniform(seed, order_col, F.lit("kind")) * len(FAULT_KINDS)).cast("int")
     fault = F.when(u_row < rate, F.element_at(F.array(*[F.lit(k) for k in FAULT_KINDS]), kind + 1))
-    w = Window.partitionBy("store_id", "transaction_date", F.floor(F.col(order_col) / _DUPLICATE_BUCKET)) \
-        .orderBy(order_col)
-    marked = text_sales.withColumns({"fault": fault, "_previous_id": F.lag("transaction_id").over(w)})
+    marked = _with_previous_id(text_sales, order_col).withColumn("fault", fault)
     f = F.col("fault")
     price_draw = F.format_string("%.2f", F.lit(150.0) + uniform(seed, order_col, F.lit("price")) * 849.99)
 
@@ -242,7 +260,8 @@ def inject_faults(text_sales: DataFrame, seed: int = 42, rate: float = 0.05,
         .when(f == "negative_qty", negate("transaction_qty")).when(f == "zero_qty", F.lit("0"))
         .otherwise(F.col("transaction_qty")),
     }
-    return marked.withColumns(changes).select(order_col, *TEXT_SALE_COLUMNS, "fault")
+    changed = reduce(Column.__or__, [~new.eqNullSafe(F.col(c)) for c, new in changes.items()])
+    return marked.withColumns(changes | {"fault": F.when(changed, f)}).select(order_col, *TEXT_SALE_COLUMNS, "fault")
 
 
 def fault_audit(validated: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ TEXT_COLUMNS = ["store_location", "product_category", "product_type", "product_d
 _NULL_SPREAD = 4096
 
 
-def clean_sales(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_sales(raw: DataFrame, keep: list[str | Column] | None = None) -> DataFrame:
     """Parse and tidy raw sale text into typed columns; no row is dropped or judged.
 
     ``keep`` names columns passed through unchanged (``line_no``, ``message_id``, ...).
@@ -42,6 +42,12 @@ def clean_sales(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def judge_sales(raw: DataFrame, keep: list[str], order_col: str = "line_no") -> DataFrame:
+    """Clean and validate raw sale text; prices are judged as written, before they are rounded to cents."""
+    written = parse_price("unit_price", 38, 18).alias("_written_price")
+    return validate_sales(clean_sales(raw, keep=[*keep, written]), order_col)
+
+
 def retidy_sales(clean: DataFrame) -> DataFrame:
     """Apply the text tidying again to already clean rows (an identity on clean data)."""
     return clean.withColumns({c: tidy_text(c) for c in TEXT_COLUMNS})
@@ -71,7 +77,7 @@ def flag_repeats(df: DataFrame, keys: list[str], order: list[str], flag: str = "
     return joined.withColumn(flag, F.coalesce(position > F.col("_first"), F.lit(False))).drop("_first", "_salt")
 
 
-def sale_rules(repeat_flag: str = "is_repeat") -> list[tuple[str, Column]]:
+def sale_rules(repeat_flag: str = "is_repeat", price: str = "unit_price") -> list[tuple[str, Column]]:
     """The eleven sale rules in reporting order, as (name, fails-when) pairs."""
     c = F.col
     return [
@@ -80,11 +86,11 @@ def sale_rules(repeat_flag: str = "is_repeat") -> list[tuple[str, Column]]:
         ("missing_transaction_time", c("transaction_time").isNull()),
         ("missing_store_id", c("store_id").isNull()),
         ("missing_store_location", c("store_location").isNull() | (c("store_location") == "")),
-        ("missing_unit_price", c("unit_price").isNull()),
-        ("negative_unit_price", c("unit_price") < 0),
+        ("missing_unit_price", c(price).isNull()),
+        ("negative_unit_price", c(price) < 0),
         ("missing_qty", c("transaction_qty").isNull()),
         ("non_positive_qty", c("transaction_qty") <= 0),
-        ("unrealistic_price", c("unit_price") > 100),
+        ("unrealistic_price", c(price) > 100),
         ("duplicate_transaction_id", c(repeat_flag)),
     ]
 
@@ -95,11 +101,12 @@ def validate_sales(clean: DataFrame, order_col: str = "line_no") -> DataFrame:
     A repeated id is judged on all earlier rows, valid or not, ordered by ``order_col``.
     """
     flagged = flag_repeats(clean, ["transaction_id"], [order_col], "_repeat")
-    reason = F.concat_ws(", ", *[F.when(fails, F.lit(name)) for name, fails in sale_rules("_repeat")])
+    rules = sale_rules("_repeat", "_written_price" if "_written_price" in clean.columns else "unit_price")
+    reason = F.concat_ws(", ", *[F.when(fails, F.lit(name)) for name, fails in rules])
     return (
         flagged.withColumn("reason", F.when(reason != "", reason))
         .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-        .drop("_repeat")
+        .drop("_repeat", "_written_price")
     )
 
 

@@ -9,15 +9,17 @@ input leaves every table's content unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cafecast.operators import enrich, quality, sales_reports, weather_reports
 from cafecast.operators.enrich import CLEAN_WEATHER_COLUMNS
 from cafecast.operators.quality import SALE_COLUMNS
+from cafecast.operators.weather_reports import only_store
 from cafecast.session import materialize, run_folder
 from cafecast.sources import tables
 from cafecast.sources.archive import FLAT_COLUMNS, flatten_weather_archive
+from cafecast.sources.files import read_sales_export, write_stage_csv
 
 VALIDATED_COLUMNS = ["line_no", *SALE_COLUMNS, "status", "reason"]
 
@@ -27,12 +29,13 @@ VALIDATED_COLUMNS = ["line_no", *SALE_COLUMNS, "status", "reason"]
 def validated_till(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every till line typed, tidied and judged: status and the reasons it failed."""
     raw = tables.read_table(spark, data_dir, "till_export")
-    clean = quality.clean_sales(raw, keep=["line_no"])
-    return quality.validate_sales(clean, "line_no").select(*VALIDATED_COLUMNS)
+    return quality.judge_sales(raw, keep=["line_no"]).select(*VALIDATED_COLUMNS)
 
 
-def accepted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validated_till(spark, data_dir).where(F.col("status") == "accepted").select(*SALE_COLUMNS)
+def accepted_sales(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    """Accepted sales, of one shop (its exact location) if given."""
+    sales = validated_till(spark, data_dir).where(F.col("status") == "accepted").select(*SALE_COLUMNS)
+    return sales if shop is None else only_store(sales, shop)
 
 
 def judged_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +48,8 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.where(~F.col("failed") & ~F.col("is_repeat")).select(*CLEAN_WEATHER_COLUMNS)
 
 
-def joined_sales_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.join_sales_weather(accepted_sales(spark, data_dir), clean_weather(spark, data_dir))
+def joined_sales_weather(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return enrich.join_sales_weather(accepted_sales(spark, data_dir, shop), clean_weather(spark, data_dir))
 
 
 # ------------------------------------------------------ publishing steps
@@ -55,16 +58,35 @@ def path_of(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def publish_sales_cleanse(spark: SparkSession, data_dir: str, root: str) -> None:
+def _counted(judged: DataFrame) -> tuple[DataFrame, Observation]:
+    """``judged`` with its input, accepted and rejected lines counted as it is written."""
+    counts = Observation()
+    return judged.observe(counts, F.count(F.lit(1)).alias("input"),
+                          F.count_if(F.col("status") == "accepted").alias("accepted"),
+                          F.count_if(F.col("status") == "rejected").alias("rejected")), counts
+
+
+def cleanse_sales_export(spark: SparkSession, export: str, accepted: str, rejected: str) -> dict[str, int]:
+    """Judge a pipe-delimited till export and write two CSV folders; returns input, accepted and rejected counts."""
+    judged, counts = _counted(quality.judge_sales(read_sales_export(spark, export), keep=["_seq"], order_col="_seq"))
+    judged = materialize(spark, judged, "judged-export")
+    write_stage_csv(judged.where("status = 'accepted'").select(*SALE_COLUMNS), accepted)
+    write_stage_csv(judged.where("status = 'rejected'").select(*SALE_COLUMNS, "reason"), rejected)
+    return counts.get
+
+
+def publish_sales_cleanse(spark: SparkSession, data_dir: str, root: str) -> dict[str, int]:
     """Write accepted lines to the cleaned zone and rejected lines, with reasons, to the rejected zone.
 
     One pass: the judged lines are written once, partitioned by status, so the
     two zones are the ``status=accepted`` and ``status=rejected`` folders.
+    Returns the input, accepted and rejected counts.
     """
-    judged = validated_till(spark, data_dir)
+    judged, counts = _counted(validated_till(spark, data_dir))
     version = (tables.current_version(spark, path_of(root, "sales_zones")) or 0) + 1
     judged.write.mode("overwrite").partitionBy("status").parquet(
         f"{path_of(root, 'sales_zones')}/v{version:06d}")
+    return counts.get
 
 
 def sales_zone(spark: SparkSession, root: str, status: str) -> DataFrame:
@@ -206,15 +228,6 @@ def sales_history_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_zone(spark, root, "accepted").unionByName(sales_zone(spark, root, "rejected"))
 
 
-def cleanse_counts(spark: SparkSession, root: str) -> dict[str, int]:
-    """Input, accepted and rejected line counts of a published cleanse."""
-    zones = tables.read_output(spark, path_of(root, "sales_zones"))
-    row = zones.agg(F.count(F.lit(1)).alias("input"),
-                    F.count_if(F.col("status") == "accepted").alias("accepted"),
-                    F.count_if(F.col("status") == "rejected").alias("rejected")).first()
-    return row.asDict()
-
-
 def sales_history_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_table(spark, data_dir, "till_export")
     return quality.clean_sales(raw, keep=["line_no"])

@@ -73,5 +73,4 @@ def inject_faults(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def fault_catch_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per injected fault kind: rows, rows validation rejected and the share caught."""
     faulted = inject_faults(spark, data_dir, seed)
-    clean = quality.clean_sales(faulted, keep=["line_no", "fault"])
-    return demand.fault_audit(quality.validate_sales(clean, "line_no"))
+    return demand.fault_audit(quality.judge_sales(faulted, keep=["line_no", "fault"]))

@@ -21,22 +21,22 @@ DEFAULT_STORE_ID = 7
 DEFAULT_MONTH = "March"
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.revenue_facts(accepted_sales(spark, data_dir))
+def _facts(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.revenue_facts(accepted_sales(spark, data_dir, shop))
 
 
 # ----------------------------------------------------------- sales reports
 
-def daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.daily_store_revenue(_facts(spark, data_dir))
+def daily_store_revenue(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.daily_store_revenue(_facts(spark, data_dir, shop))
 
 
-def monthly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.monthly_store_revenue(_facts(spark, data_dir))
+def monthly_store_revenue(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.monthly_store_revenue(_facts(spark, data_dir, shop))
 
 
-def monthly_store_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.monthly_store_revenue_by_year(_facts(spark, data_dir))
+def monthly_store_revenue_by_year(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.monthly_store_revenue_by_year(_facts(spark, data_dir, shop))
 
 
 def month_store_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,20 +51,20 @@ def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.total_revenue(monthly_store_revenue(spark, data_dir))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.top_products(_facts(spark, data_dir))
+def top_products(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.top_products(_facts(spark, data_dir, shop))
 
 
-def bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.bottom_products(_facts(spark, data_dir))
+def bottom_products(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.bottom_products(_facts(spark, data_dir, shop))
 
 
-def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.top_products_by_month(_facts(spark, data_dir))
+def top_products_by_month(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.top_products_by_month(_facts(spark, data_dir, shop))
 
 
-def best_day_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_reports.best_day_by_month(_facts(spark, data_dir))
+def best_day_by_month(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return sales_reports.best_day_by_month(_facts(spark, data_dir, shop))
 
 
 def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,21 +109,21 @@ def sales_weather_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_reports.serve_sales_weather(joined_sales_weather(spark, data_dir))
 
 
-def revenue_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.revenue_by_weather(joined_sales_weather(spark, data_dir))
+def revenue_by_weather(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return weather_reports.revenue_by_weather(joined_sales_weather(spark, data_dir, shop))
 
 
-def category_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.category_by_weather(joined_sales_weather(spark, data_dir))
+def category_by_weather(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return weather_reports.category_by_weather(joined_sales_weather(spark, data_dir, shop))
 
 
-def revenue_per_day_by_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.revenue_per_day_by(joined_sales_weather(spark, data_dir), "temp_category")
+def revenue_per_day_by_temp(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return weather_reports.revenue_per_day_by(joined_sales_weather(spark, data_dir, shop), "temp_category")
 
 
-def revenue_per_day_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_day_by_weather(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
     """What an average day earns under each kind of weather."""
-    return weather_reports.revenue_per_day_by(joined_sales_weather(spark, data_dir), "weather_condition")
+    return weather_reports.revenue_per_day_by(joined_sales_weather(spark, data_dir, shop), "weather_condition")
 
 
 def store_filtered_weather_days(spark: SparkSession, data_dir: str,
@@ -133,12 +133,12 @@ def store_filtered_weather_days(spark: SparkSession, data_dir: str,
     return weather_reports.revenue_per_day_by(kept, "weather_condition")
 
 
-def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.weather_coverage_gaps(joined_sales_weather(spark, data_dir))
+def weather_coverage_gaps(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return weather_reports.weather_coverage_gaps(joined_sales_weather(spark, data_dir, shop))
 
 
-def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather_reports.daily_weather_summary(joined_sales_weather(spark, data_dir))
+def daily_weather_summary(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    return weather_reports.daily_weather_summary(joined_sales_weather(spark, data_dir, shop))
 
 
 def summary_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +153,8 @@ def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_reports.weather_correlations(daily_weather_summary(spark, data_dir))
 
 
-def weather_correlations_line_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = weather_reports.daily_weather_summary(joined_sales_weather(spark, data_dir), "line_total")
+def weather_correlations_line_total(spark: SparkSession, data_dir: str, shop: str | None = None) -> DataFrame:
+    summary = weather_reports.daily_weather_summary(joined_sales_weather(spark, data_dir, shop), "line_total")
     return weather_reports.weather_correlations(summary)
 
 

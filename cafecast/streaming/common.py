@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,12 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(source)
 
 
+def arrival_number(timestamp: Column, partition: Column, offset: Column) -> Column:
+    """One number that orders messages by broker time, then partition, then offset."""
+    digits = F.format_string("%015d%06d%015d", F.unix_millis(timestamp), partition, offset)
+    return digits.cast("decimal(38,0)")
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, max_offsets: int | None = None) -> DataFrame:
     """Stream a Kafka topic from the earliest offset on first start, as the feed tables' columns."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -29,7 +35,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, max_offsets: int
     if max_offsets:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))
     return reader.load().select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("message_id"),
+        arrival_number(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("message_id"),
         F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("payload"))
 
@@ -51,6 +57,18 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write the rows of a batch to its own folder once, and return the folder.
+
+    A replayed batch has the same rows, so a complete folder stays as it is: files written anew
+    would be new rows to the streams that read them.  Tables and checkpoint belong together.
+    """
+    folder = batch_folder(path, batch_id)
+    if not folder_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its source, surfacing any failure."""
     query.awaitTermination(timeout_s)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cafecast.functions.money import line_revenue, money_sum
-from cafecast.operators.quality import SALE_COLUMNS, clean_sales, validate_sales
+from cafecast.operators.quality import SALE_COLUMNS, judge_sales
 from cafecast.sources.messages import decode_sales
-from cafecast.streaming.common import batch_folder, folder_exists, start
+from cafecast.streaming.common import folder_exists, start, write_batch
 
 CURATED_COLUMNS = ["message_id", *SALE_COLUMNS, "is_synthetic"]
 
@@ -26,13 +26,11 @@ def landing_stream(spark: SparkSession, feed: DataFrame, raw_path: str, log_path
                    available_now: bool = True, processing_time: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        target = batch_folder(raw_path, batch_id)
         landed = decode_sales(batch)
-        landed.withColumn("received_at", F.current_timestamp()).write.mode("overwrite").parquet(target)
+        target = write_batch(landed.withColumn("received_at", F.current_timestamp()), raw_path, batch_id)
         size = session.read.parquet(target).count()
         log = session.createDataFrame([(batch_id, size)], "batch_id bigint, batch_size bigint")
-        log.withColumn("triggered_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            batch_folder(log_path, batch_id))
+        write_batch(log.withColumn("triggered_at", F.current_timestamp()), log_path, batch_id)
 
     writer = feed.writeStream.foreachBatch(write).queryName("sales_landing")
     return start(writer, checkpoint, available_now, processing_time)
@@ -41,19 +39,16 @@ def landing_stream(spark: SparkSession, feed: DataFrame, raw_path: str, log_path
 def route_batch(batch: DataFrame, batch_id: int, curated_path: str, rejects_path: str) -> None:
     """Validate one landed batch and append its curated and rejected rows under ``batch_id``."""
     session = batch.sparkSession
-    clean = clean_sales(batch, keep=["message_id", "is_synthetic"])
-    validated = validate_sales(clean, "message_id").persist()
+    validated = judge_sales(batch, keep=["message_id", "is_synthetic"], order_col="message_id").persist()
     try:
         accepted = validated.where(F.col("status") == "accepted").select(*CURATED_COLUMNS)
         if folder_exists(session, curated_path):
             earlier = session.read.parquet(curated_path).where(F.col("batch_id") < batch_id)
             accepted = accepted.join(earlier.select("transaction_id"), "transaction_id", "left_anti") \
                 .select(*CURATED_COLUMNS)
-        accepted.withColumn("processed_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            batch_folder(curated_path, batch_id))
+        write_batch(accepted.withColumn("processed_at", F.current_timestamp()), curated_path, batch_id)
         rejected = validated.where(F.col("status") == "rejected").select(*CURATED_COLUMNS, "reason")
-        rejected.withColumn("rejected_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            batch_folder(rejects_path, batch_id))
+        write_batch(rejected.withColumn("rejected_at", F.current_timestamp()), rejects_path, batch_id)
     finally:
         validated.unpersist()
 

@@ -54,7 +54,7 @@ def test_synthetic_sales_are_consecutive_and_partition_independent(spark, small_
 
 def test_validation_catches_injected_faults(spark, small_dir):
     faulted = planning.inject_faults(spark, small_dir)
-    validated = quality.validate_sales(quality.clean_sales(faulted, keep=["line_no", "fault"]), "line_no")
+    validated = quality.judge_sales(faulted, keep=["line_no", "fault"])
     missed = validated.where(F.col("fault").isNotNull() & (F.col("fault") != "duplicate_id")
                              & (F.col("status") == "accepted"))
     assert missed.isEmpty()
@@ -62,3 +62,17 @@ def test_validation_catches_injected_faults(spark, small_dir):
     assert clean_rejected.isEmpty()
     share = faulted.where(F.col("fault").isNotNull()).count() / faulted.count()
     assert 0.02 < share < 0.09
+
+
+def test_every_labelled_fault_changes_its_row(spark):
+    # Made-up sales for the test: one shop-day whose lines lie far apart.
+    lines = spark.range(0, 60000, 3000).withColumnRenamed("id", "line_no")
+    sales = lines.select("line_no", *[F.lit("1").alias(c) if c != "transaction_id" else F.col("line_no").cast("string")
+                                      .alias(c) for c in demand.TEXT_SALE_COLUMNS])
+    faulted = demand.inject_faults(sales, rate=1.0).alias("f").join(sales.alias("s"), "line_no")
+    same = F.lit(True)
+    for c in demand.TEXT_SALE_COLUMNS:
+        same = same & F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
+    assert faulted.where(F.col("fault").isNull() != same).isEmpty()
+    got = {r.line_no: r._previous_id for r in demand._with_previous_id(sales, "line_no").collect()}
+    assert got == {n: str(n - 3000) if n else None for n in range(0, 60000, 3000)}

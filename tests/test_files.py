@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from cafecast.operators.quality import SALE_COLUMNS
+from cafecast.plans import history, reports
 from cafecast.sources.files import read_sales_export, read_stage_csv, write_stage_csv
 from cafecast.streaming.common import run_to_end
 from cafecast.streaming.publish import publish_stream, to_messages
@@ -50,3 +51,26 @@ def test_json_messages_round_trip(spark, tmp_path):
     published = sorted((json.loads(r["value"]) for r in spark.read.text(folder).collect()),
                        key=lambda m: m["transaction_id"])
     assert published == sorted(values, key=lambda m: m["transaction_id"])
+
+
+def test_export_is_judged_from_csv_to_csv(spark, tmp_path):
+    # Made-up till lines for the test: prices just outside the limits, one too large for the column, a repeated id.
+    lines = [(1, "3.40"), (2, "-0.004"), (3, "100.004"), (4, "99999999999.00"), (1, "3.40"), (5, "100.00")]
+    export = tmp_path / "export.csv"
+    export.write_text("|".join(SALE_COLUMNS) + "\n" + "".join(
+        f"{i}|2024-3-1|7:05:00|2|7|lantern wharf|10|{price}|coffee|espresso|small\n" for i, price in lines))
+    accepted, rejected = str(tmp_path / "accepted"), str(tmp_path / "rejected")
+    counts = history.cleanse_sales_export(spark, str(export), accepted, rejected)
+    assert counts == {"input": 6, "accepted": 2, "rejected": 4}
+    ids = sorted(r.transaction_id for r in spark.read.option("header", "true").csv(accepted).collect())
+    reasons = sorted((r.transaction_id, r.reason) for r in spark.read.option("header", "true").csv(rejected).collect())
+    assert ids == ["1", "5"]
+    assert reasons == [("1", "duplicate_transaction_id"), ("2", "negative_unit_price"), ("3", "unrealistic_price"),
+                       ("4", "unrealistic_price")]
+
+
+def test_reports_of_one_shop_are_its_rows_of_the_whole(spark, small_dir):
+    whole = reports.daily_store_revenue(spark, small_dir)
+    shop = whole.orderBy("store_location").first().store_location
+    one = reports.daily_store_revenue(spark, small_dir, shop)
+    assert sorted(map(str, one.collect())) == sorted(map(str, whole.where(whole.store_location == shop).collect()))

@@ -11,7 +11,7 @@ from cafecast.operators.quality import SALE_COLUMNS
 from cafecast.plans import live
 from cafecast.sources import tables
 from cafecast.sources.messages import decode_forecasts, decode_sales
-from cafecast.streaming.common import file_stream, run_to_end
+from cafecast.streaming.common import arrival_number, file_stream, run_to_end
 from cafecast.streaming.forecast import forecast_upsert_stream
 from cafecast.streaming.sales import landing_stream, route_batch, routing_stream
 
@@ -89,7 +89,9 @@ def test_routing_first_write_wins_and_replay_is_safe(spark, tmp_path):
     route_batch(_landed(spark, [(1, 1, "1"), (2, 1, "1"), (3, 2, "1")]), 0, curated, rejects)
     second = _landed(spark, [(4, 2, "1"), (5, 3, "1")])
     route_batch(second, 1, curated, rejects)
+    files = {*spark.read.parquet(curated).inputFiles(), *spark.read.parquet(rejects).inputFiles()}
     route_batch(second, 1, curated, rejects)
+    assert files == {*spark.read.parquet(curated).inputFiles(), *spark.read.parquet(rejects).inputFiles()}
     ids = sorted(r["transaction_id"] for r in spark.read.parquet(curated).collect())
     assert ids == [1, 2, 3]
     rejected = spark.read.parquet(rejects).collect()
@@ -153,6 +155,14 @@ def test_sales_landing_keeps_number_literals(spark):
 
 
 
+def test_messages_are_ordered_by_arrival_across_partitions(spark):
+    rows = [("2024-12-20 09:00:00", 5, 1), ("2024-12-20 09:00:01", 0, 900), ("2024-12-20 09:00:01", 0, 1000),
+            ("2024-12-20 09:00:01", 2, 3)]
+    feed = spark.createDataFrame(rows, "ts string, partition int, offset long")
+    number = arrival_number(F.col("ts").cast("timestamp"), F.col("partition"), F.col("offset"))
+    assert [tuple(r) for r in feed.orderBy(number.desc()).collect()] == rows[::-1]
+
+
 def test_rejection_rate_by_day_adds_up(spark, small_dir):
     per_day = live.live_rejection_rate_by_day(spark, small_dir).collect()
     totals = {r["metric"]: r["row_count"] for r in live.live_rejection_summary(spark, small_dir).collect()}
