@@ -90,14 +90,17 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
     return mix(sums + np.array([len(x) for x in sets], np.uint64))
 
 
+def _parities(elements: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``2 ** bits`` hash ranges whether it holds an odd number of elements, as 64-bit words."""
+    odd = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _fingerprints(width: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [*shingle_sets(batch["text"], width)]
-            odd = [np.bincount((x >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64), minlength=1 << _SKETCH_BITS) & 1
-                   for x in sets]
-            sketch = np.array([np.packbits(x.astype(np.uint8)).view(np.int64) for x in odd],
-                              np.int64).reshape(len(sets), len(_SKETCH))
+            sketch = np.array([_parities(x, _SKETCH_BITS) for x in sets], np.int64).reshape(len(sets), len(_SKETCH))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["text_key"], pa.array([len(x) for x in sets], pa.int64()),
                  pa.array(_digests(sets).view(np.int64)), *(pa.array(x) for x in sketch.T.copy())],
@@ -144,11 +147,18 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_sets(width: int):
+    """Sets with sketches of two to four bits an element (``fine``) and of half that (``coarse``)."""
+    def lists(parts: list[np.ndarray]) -> pa.ListArray:
+        return ragged(np.concatenate([*parts, np.zeros(0, np.int64)]), [len(x) for x in parts])
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [*shingle_sets(batch["text"], width)]
-            lists = ragged(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64), [len(x) for x in sets])
-            yield pa.RecordBatch.from_arrays([batch["node"], lists], names=["node", "elements"])
+            bits = [max(7, len(x).bit_length() + 1) for x in sets]
+            fine, coarse = ([_parities(x, n - less) for x, n in zip(sets, bits, strict=True)] for less in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.array([len(x) for x in sets], pa.int64()), lists([x.view(np.int64) for x in sets]),
+                 lists(fine), lists(coarse)], names=["node", "size", "elements", "fine", "coarse"])
     return work
 
 
@@ -163,6 +173,17 @@ def _may_link(percent: int) -> Column:
         F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent)
 
 
+def _close(percent: int) -> Column:
+    """Like ``_may_link``, by sketches that grow with the sets; true where the sketches cannot be compared."""
+    more = F.size("left.fine") - F.size("right.fine")
+    words = F.zip_with(F.when(more > 0, F.col("left.coarse")).otherwise(F.col("left.fine")),
+                       F.when(more < 0, F.col("right.coarse")).otherwise(F.col("right.fine")),
+                       lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(words, F.lit(0), lambda total, x: total + x)
+    most = (F.col("left.size") + F.col("right.size")) * (100 - percent)
+    return F.coalesce(apart * (100 + percent) <= most, F.lit(True))
+
+
 def _link(spark: SparkSession, pairs: DataFrame, known: DataFrame | None, nodes: DataFrame, rows: DataFrame,
           width: int, percent: int) -> DataFrame:
     """Components of the pairs ``a, b`` of nodes whose whole sets reach the similarity, and of ``known`` links."""
@@ -170,8 +191,12 @@ def _link(spark: SparkSession, pairs: DataFrame, known: DataFrame | None, nodes:
         pairs = scratch(pairs, "candidates")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
         texts = rows.select("text_key", "text").dropDuplicates(["text_key"])  # before the join, so copies stay apart
+        schema = "node long, size long, elements array<long>, fine array<long>, coarse array<long>"
         sets = scratch(texts.join(wanted.select("text_key", "node"), "text_key").select("node", "text").mapInArrow(
-            _whole_sets(width), "node long, elements array<long>"), "sets")
+            _whole_sets(width), schema), "sets")
+        sketches = sets.select("node", F.struct("size", "fine", "coarse"))
+        pairs = scratch(pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+                        .where(_close(percent)).select("a", "b"), "close")  # few pairs then carry their whole sets
         left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
         right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
         common = F.size(F.array_intersect("left", "right"))

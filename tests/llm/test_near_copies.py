@@ -47,6 +47,16 @@ def test_groups_match_all_pairs(spark, width, percent):
     assert got == expected(texts, width, percent)
 
 
+def test_long_texts_of_different_lengths(spark):
+    words = [f"w{i}" for i in range(5200)]  # made up for this test: beginnings of one text, and texts that share a part
+    texts = [" ".join(words[:n]) for n in (5200, 4163, 4161, 4155, 3330, 3326, 2600, 2040, 1640)]
+    for start, more in ((3000, 300), (3100, 160), (2500, 900)):
+        texts.append(" ".join(words[start:start + 2100] + [f"x{start}-{i}" for i in range(more)]))
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(spark, rows).collect()}
+    assert got == expected(texts, 5, 80)
+
+
 def test_repeated_and_missing_ids_stay_rows(spark):
     rows = spark.createDataFrame([(7, "a b c d"), (7, "a b c d"), (None, "a b c d"), (None, "x")],
                                  "doc_id long, text string")
