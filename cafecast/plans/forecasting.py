@@ -109,7 +109,7 @@ def predicted_vs_actual_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     """Each prediction beside the revenue the live stream recorded for that shop and day."""
     preds = predictions(spark, data_dir)
     run = live_run(spark, data_dir, stages=3)
-    actual = (spark.read.parquet(run.revenue)
+    actual = (tables.read_output(spark, run.revenue)
               .groupBy(location_key("store_location").alias("_key"), F.col("transaction_date").alias("_date"))
               .agg(F.sum("revenue_per_day").cast("decimal(38,2)").alias("actual_revenue")))
     joined = preds.join(actual, (location_key(preds["store_location"]) == actual["_key"])

@@ -52,7 +52,7 @@ def forecast_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "forecast-stream")
     feed = file_stream(spark, feed_path(data_dir, "forecast_feed"))
     run_to_end(forecast_upsert_stream(spark, feed, f"{root}/weather_forecast", f"{root}/_checkpoints/forecast"))
-    return spark.read.parquet(f"{root}/weather_forecast").select(*FORECAST_TABLE_COLUMNS)
+    return tables.read_output(spark, f"{root}/weather_forecast").select(*FORECAST_TABLE_COLUMNS)
 
 
 def forecast_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def sales_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_store_day_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = live_run(spark, data_dir, stages=3)
-    return spark.read.parquet(run.revenue).select("store_id", "store_location", "transaction_date",
+    return tables.read_output(spark, run.revenue).select("store_id", "store_location", "transaction_date",
                                                   "revenue_per_day")
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cafecast.session import scratch_tables
+from cafecast.sources import tables
+
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``path`` (a file or a folder), schema taken from the data."""
@@ -69,6 +72,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
     return folder
 
 
+def upsert_batch(batch: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the rows of a keyed table whose keys a batch holds; a replayed batch changes nothing.
+
+    The batch is written once first, so that its streaming state is computed only once.
+    """
+    with scratch_tables(batch.sparkSession, "stream-changes") as scratch:
+        tables.upsert(batch.sparkSession, scratch(batch, "changes"), path, keys)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its source, surfacing any failure."""
     query.awaitTermination(timeout_s)

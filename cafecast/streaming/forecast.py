@@ -2,8 +2,8 @@
 
 The fold (last arrival sets the measures, first arrival the coordinates) runs
 as a streaming aggregation whose state lives in the checkpoint.  Every batch
-emits the complete folded table, which replaces the table folder; a replayed
-batch writes the same table again.
+emits the forecasts it changed, which replace those stored under the same keys;
+all others stay, also when the stream starts again with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cafecast.operators.forecast import KEYS, expand_fold, fold_aggregates, usable_forecasts
 from cafecast.sources.messages import decode_forecasts
-from cafecast.streaming.common import start
+from cafecast.streaming.common import start, upsert_batch
 
 
 def forecast_upsert_stream(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str,
@@ -21,7 +21,7 @@ def forecast_upsert_stream(spark: SparkSession, feed: DataFrame, table_path: str
     folded = usable_forecasts(decode_forecasts(feed)).groupBy(*KEYS).agg(*fold_aggregates())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        expand_fold(batch, keep_ids=True).write.mode("overwrite").parquet(table_path)
+        upsert_batch(expand_fold(batch, keep_ids=True), table_path, KEYS)
 
-    writer = folded.writeStream.outputMode("complete").foreachBatch(write).queryName("forecast_upsert")
+    writer = folded.writeStream.outputMode("update").foreachBatch(write).queryName("forecast_upsert")
     return start(writer, checkpoint, available_now, processing_time)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cafecast.functions.money import line_revenue, money_sum
 from cafecast.operators.quality import SALE_COLUMNS, judge_sales
 from cafecast.sources.messages import decode_sales
-from cafecast.streaming.common import folder_exists, start, write_batch
+from cafecast.streaming.common import folder_exists, start, upsert_batch, write_batch
 
 CURATED_COLUMNS = ["message_id", *SALE_COLUMNS, "is_synthetic"]
 
@@ -70,7 +70,7 @@ def live_revenue_stream(spark: SparkSession, curated: DataFrame, table_path: str
     totals = curated.where(present).groupBy(*keys).agg(money_sum(line_revenue()).alias("revenue_per_day"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        upsert_batch(batch, table_path, keys)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(write).queryName("live_revenue")
+    writer = totals.writeStream.outputMode("update").foreachBatch(write).queryName("live_revenue")
     return start(writer, checkpoint, available_now, processing_time)

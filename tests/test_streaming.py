@@ -13,7 +13,7 @@ from cafecast.sources import tables
 from cafecast.sources.messages import decode_forecasts, decode_sales
 from cafecast.streaming.common import arrival_number, file_stream, run_to_end
 from cafecast.streaming.forecast import forecast_upsert_stream
-from cafecast.streaming.sales import landing_stream, route_batch, routing_stream
+from cafecast.streaming.sales import landing_stream, live_revenue_stream, route_batch, routing_stream
 
 
 def _split_feed(src: str, folder, parts: int) -> list[str]:
@@ -50,7 +50,7 @@ def test_forecast_stream_survives_restart_and_batch_splits(spark, small_dir, tmp
     run()
     os.rename(paths[2], feed_dir / os.path.basename(paths[2]))
     run()
-    streamed = spark.read.parquet(table).select(*FORECAST_TABLE_COLUMNS)
+    streamed = tables.read_output(spark, table).select(*FORECAST_TABLE_COLUMNS)
     batch = current_forecasts(decode_forecasts(tables.read_table(spark, small_dir, "forecast_feed")))
     assert _same(streamed, batch)
 
@@ -98,6 +98,29 @@ def test_routing_first_write_wins_and_replay_is_safe(spark, tmp_path):
     assert [(r["message_id"], r["reason"]) for r in rejected] == [(2, "duplicate_transaction_id")]
 
 
+def test_live_revenue_updates_changed_shop_days_and_keeps_the_others(spark, tmp_path):
+    curated, table = str(tmp_path / "curated"), str(tmp_path / "revenue")
+
+    def add(name, rows):  # made-up curated sales for the test: shop, day, quantity
+        df = spark.createDataFrame(rows, "store_id int, day string, transaction_qty int")
+        df.select("store_id", F.lit("Lantern Wharf").alias("store_location"),
+                  F.col("day").cast("date").alias("transaction_date"), "transaction_qty",
+                  F.lit("3.40").cast("decimal(10,2)").alias("unit_price")).write.parquet(f"{curated}/{name}")
+
+    def revenue(checkpoint, source):
+        feed = file_stream(spark, source)
+        run_to_end(live_revenue_stream(spark, feed, table, str(tmp_path / checkpoint)))
+        return {(r["store_id"], str(r["transaction_date"])): float(r["revenue_per_day"])
+                for r in tables.read_output(spark, table).collect()}
+
+    add("batch_id=0", [(7, "2024-12-20", 1), (7, "2024-12-21", 2), (None, "2024-12-21", 2)])
+    assert revenue("a", curated) == {(7, "2024-12-20"): 3.4, (7, "2024-12-21"): 6.8}
+    add("batch_id=1", [(7, "2024-12-21", 1), (8, "2024-12-21", 1)])
+    expected = {(7, "2024-12-20"): 3.4, (7, "2024-12-21"): 10.2, (8, "2024-12-21"): 3.4}
+    assert revenue("a", curated) == expected
+    assert revenue("new", f"{curated}/batch_id=0") == expected | {(7, "2024-12-21"): 6.8}
+
+
 def test_sales_landing_and_routing_resume_without_loss(spark, small_dir, tmp_path):
     feed_dir = tmp_path / "feed"
     feed_dir.mkdir()
