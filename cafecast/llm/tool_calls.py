@@ -90,7 +90,7 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [*batch.drop_columns(["arguments", "schema"]).columns, pa.array(texts, pa.string()),
              pa.array(faults, pa.string()), pa.array(used, pa.list_(pa.string()))],
-            names=["conv_id", "call_id", "tool", "turn", "canonical", "fault", "needs"])
+            names=["row", "conv_id", "call_id", "tool", "turn", "canonical", "fault", "needs"])
 
 
 def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,24 +101,25 @@ def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["tool", "canonical", "result"]).append_column("message", pa.array(texts, pa.string()))
 
 
-def _levels(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, level``: 0 for calls that need no other, else one more than the highest they need.
+def _levels(spark: SparkSession, calls: DataFrame, named: DataFrame) -> DataFrame:
+    """``row, level``: 0 for calls that need no other, else one more than the highest they need.
 
-    Each round settles the calls all of whose needs are settled and drops them from the open ones, so work
-    falls from round to round; what is left when a round settles nothing waits for itself or for a call
-    that does not exist, and has no level.
+    ``named`` has the ``row`` that each ``conv_id, call_id`` stands for.  Each round settles the calls all of
+    whose needs are settled and drops them from the open ones, so work falls from round to round; what is left
+    when a round settles nothing waits for itself or for a call that does not exist, and has no level.
     """
-    needs = materialize(spark, calls.select("conv_id", "call_id", F.explode("needs").alias("need")), "call-needs")
-    settled = calls.where(F.size("needs") == 0).select("conv_id", "call_id", F.lit(0).alias("level"))
+    needs = calls.select("row", "conv_id", F.explode("needs").alias("call_id")).join(named, ["conv_id", "call_id"], "left")
+    needs = materialize(spark, needs.select(calls["row"], named["row"].alias("need")), "call-needs")
+    settled = calls.where(F.size("needs") == 0).select("row", F.lit(0).alias("level"))
     newest, levels, level = materialize(spark, settled, "call-levels"), [], 0
     while not newest.isEmpty():
         levels.append(newest)
         level += 1
-        met = newest.select("conv_id", F.col("call_id").alias("need"), F.lit(True).alias("met"))
-        needs = materialize(spark, needs.join(met, ["conv_id", "need"], "left").groupBy("conv_id", "call_id").agg(
-            F.collect_list(F.when(F.col("met").isNull(), F.col("need"))).alias("open")), "call-needs")
-        newest = needs.where(F.size("open") == 0).select("conv_id", "call_id", F.lit(level).alias("level"))
-        needs = needs.select("conv_id", "call_id", F.explode("open").alias("need"))
+        met = newest.select(F.col("row").alias("need"), F.lit(True).alias("met"))
+        needs = materialize(spark, needs.join(met, "need", "left").groupBy("row").agg(
+            F.collect_list(F.when(F.col("met").isNull(), F.struct("need"))).alias("open")), "call-needs")
+        newest = needs.where(F.size("open") == 0).select("row", F.lit(level).alias("level"))
+        needs = needs.select("row", F.explode("open.need").alias("need"))
     result = levels[0] if levels else newest
     for more in levels[1:]:
         result = result.unionByName(more)
@@ -128,28 +129,38 @@ def _levels(spark: SparkSession, calls: DataFrame) -> DataFrame:
 def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """Link calls (``conv_id, turn, call_id, tool, arguments``) with results (``conv_id, call_id, result``).
 
-    ``tools`` has a JSON ``schema`` for the arguments of each ``tool``.  Returns a row per call: ``conv_id``,
-    ``call_id``, ``turn``, ``level`` (calls in ascending level, then turn, can run one after another; null for
-    calls in a cycle or with a missing need), ``fault`` (why the arguments are not valid, or null), ``linked``
-    (a result exists) and ``message``, the call with its result as canonical JSON.
+    ``tools`` has a JSON ``schema`` for the arguments of each ``tool``.  Returns a row for every row of ``calls``:
+    ``conv_id``, ``call_id``, ``turn``, ``level`` (calls in ascending level, then turn, can run one after another;
+    null for calls in a cycle or with a missing need), ``fault`` (what is wrong with the id or the arguments, or
+    null), ``linked`` (a result exists), ``other_results`` and ``message``, the call with its result as canonical JSON.
 
-    An id that repeats within a conversation names its first call, and of several results the least in code
-    points; rows without an id or conversation are left out, as nothing can refer to them.
+    An id that repeats within a conversation stands for its first call, which gets the references and results;
+    the others have a fault, as have calls without an id or conversation.  Of several results the message has the
+    least in code points and ``other_results`` the rest.
     """
-    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first = F.min(F.struct("turn", "tool", "arguments")).alias("call")
-    calls = calls.where(named).groupBy("conv_id", "call_id").agg(first).select("conv_id", "call_id", "call.*")
+    known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     schemas = tools.where("tool is not null").groupBy("tool").agg(F.min("schema").alias("schema"))
-    calls = calls.join(schemas, "tool", "left").select("conv_id", "call_id", "tool", "turn", "arguments", "schema")
+    calls = calls.join(schemas, "tool", "left").select(
+        F.monotonically_increasing_id().alias("row"), "conv_id", "call_id", "tool", "turn", "arguments", "schema")
     text = F.lit(None).cast("string")
-    schema = calls.select("conv_id", "call_id", "tool", "turn", text.alias("canonical"), text.alias("fault"),
+    schema = calls.select("row", "conv_id", "call_id", "tool", "turn", text.alias("canonical"), text.alias("fault"),
                           F.array(text).alias("needs")).schema
     checked = materialize(spark, calls.mapInArrow(_check, schema), "checked-calls")
-    answers = results.where(named).groupBy("conv_id", "call_id").agg(
-        F.count("*").alias("answers"), F.min("result").alias("result"))
-    linked = checked.join(answers, ["conv_id", "call_id"], "left").join(
-        _levels(spark, checked), ["conv_id", "call_id"], "left")
-
-    rows = linked.select("conv_id", "call_id", "turn", "level", "fault", F.col("answers").isNotNull().alias("linked"),
-                         "tool", "canonical", "result")
+    # Calls alike in turn, tool and arguments give equal rows, so it does not matter which of them is the first.
+    first = F.min(F.struct("turn", "tool", F.xxhash64("canonical").alias("hash"), "row"))
+    named = materialize(spark, checked.where(known).groupBy("conv_id", "call_id").agg(first["row"].alias("row")),
+                        "named-calls")
+    answers = results.where(known).groupBy("conv_id", "call_id").agg(
+        F.array_sort(F.transform(F.collect_list(F.struct("result")), lambda x: x["result"])).alias("answers"))
+    answered = named.join(answers, ["conv_id", "call_id"], "left").select("row", "answers", F.lit(True).alias("first"))
+    linked = checked.join(answered, "row", "left").join(_levels(spark, checked, named), "row", "left")
+
+    misnamed = (F.when(F.col("conv_id").isNull(), "the conversation is missing")
+                .when(F.col("call_id").isNull(), "the id is missing")
+                .when(F.col("first").isNull(), "the id stands for another call"))
+    rows = linked.select(
+        "conv_id", "call_id", "turn", "level", F.nullif(F.concat_ws("; ", misnamed, "fault"), F.lit("")).alias("fault"),
+        F.col("answers").isNotNull().alias("linked"),
+        F.coalesce(F.slice("answers", 2, F.size("answers")), F.array().cast("array<string>")).alias("other_results"),
+        "tool", "canonical", F.get("answers", F.lit(0)).alias("result"))
     return rows.mapInArrow(_serialise, rows.drop("tool", "canonical", "result").withColumn("message", text).schema)

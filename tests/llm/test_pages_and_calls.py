@@ -91,7 +91,7 @@ def test_tool_calls_are_ordered_checked_and_linked(spark):
         spark.createDataFrame(tools, "tool string, schema string")).collect()}
     assert {k: r.level for k, r in got.items()} == {
         (1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "x"): None, (1, "y"): None, (1, "lost"): None, (2, "a"): 0,
-        (2, "bad"): 0, (2, "null"): 0}
+        (2, "bad"): 0, (2, None): 0, (2, "null"): 0}
     assert got[1, "a"].fault == "arguments.z is not of type string"
     assert got[2, "a"].fault == "the tool is not known"
     assert got[2, "bad"].fault == "arguments are not JSON"
@@ -100,6 +100,24 @@ def test_tool_calls_are_ordered_checked_and_linked(spark):
     assert got[1, "a"].message == '{"arguments":{"q":[],"z":1},"id":"a","result":"say \\"hi\\"","tool":"t"}'
 
 
+def test_every_tool_call_is_returned(spark):
+    # Calls made up for the test, with ids that are missing or used twice.
+    need = '{"q": {"$result": "a"}}'
+    calls = [(1, 1, "a", "t", "{}"), (1, 2, "a", "t", need), (1, 2, "a", "t", need), (1, 3, "b", "t", need),
+             (1, 4, None, "t", "{"), (None, 5, "a", "t", need), (None, None, None, "t", "{}")]
+    results = [(1, "a", "y"), (1, "a", None), (1, "a", "x"), (None, "a", "z")]
+    got = link_tool_calls(
+        spark, spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, result string"),
+        spark.createDataFrame([("t", "{}")], "tool string, schema string")).collect()
+    taken = (1, "a", 2, 1, "the id stands for another call", False, [])
+    assert sorted((tuple(r)[:-1] for r in got), key=str) == sorted([
+        (1, "a", 1, 0, None, True, ["y", None]), taken, taken, (1, "b", 3, 1, None, False, []),
+        (1, None, 4, 0, "the id is missing; arguments are not JSON", False, []),
+        (None, "a", 5, None, "the conversation is missing", False, []),
+        (None, None, None, 0, "the conversation is missing", False, [])], key=str)
+
+
 def test_schema_faults():
     assert schema_fault(True, {"type": "integer"})
     assert schema_fault([1, "x"], {"type": "array", "items": {"type": "integer"}}) == "arguments[1] is not of type integer"
