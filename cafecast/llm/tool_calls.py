@@ -7,7 +7,9 @@ argument ``{"$result": ID}`` stands for the result of the call ID of the same co
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -101,29 +103,64 @@ def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["tool", "canonical", "result"]).append_column("message", pa.array(texts, pa.string()))
 
 
-def _levels(spark: SparkSession, calls: DataFrame, named: DataFrame) -> DataFrame:
+def _settle_rows(rows: list[dict]) -> None:
+    """Set the level of every call whose needs are settled, and take settled needs from the others."""
+    users = defaultdict(list)
+    for row in rows:
+        row["needs"] = set(row["needs"])
+        for need in row["needs"]:
+            users[row["conv_id"], need].append(row)
+    ready = [row for row in rows if not row["needs"]]
+    while ready:
+        row = ready.pop()
+        row["level"] = row["least"]
+        for user in users[row["conv_id"], row["name"]] if row["name"] is not None else ():
+            user["least"] = max(user["least"], row["level"] + 1)
+            user["needs"].remove(row["name"])
+            if not user["needs"]:
+                ready.append(user)
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle calls that come sorted by conversation, holding no more than a batch and one conversation."""
+    held, schema = [], None
+    for batch in batches:
+        schema, rows = batch.schema, batch.to_pylist()
+        last = rows[-1]["conv_id"] if rows else None
+        cut = next((i for i in range(len(rows), 0, -1) if rows[i - 1]["conv_id"] != last), 0)
+        if cut or (rows and held and held[-1]["conv_id"] != last):
+            _settle_rows(done := held + rows[:cut])
+            yield pa.RecordBatch.from_pylist(done, schema)
+            held = []
+        held += rows[cut:]
+    if held:
+        _settle_rows(held)
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _levels(spark: SparkSession, calls: DataFrame) -> DataFrame:
     """``row, level``: 0 for calls that need no other, else one more than the highest they need.
 
-    ``named`` has the ``row`` that each ``conv_id, call_id`` stands for.  Each round settles the calls all of
-    whose needs are settled and drops them from the open ones, so work falls from round to round; what is left
-    when a round settles nothing waits for itself or for a call that does not exist, and has no level.
+    ``calls`` has ``row, conv_id, turn, name, needs``, where ``name`` is the id that the row stands for.  Calls
+    are dealt out in the order of conversations and turns, so that a task settles whole chains at once and a
+    long conversation is spread over tasks.  Only calls that wait for another task's go on to the next round;
+    what is left when a round settles nothing waits for itself or for a call that does not exist.
     """
-    needs = calls.select("row", "conv_id", F.explode("needs").alias("call_id")).join(named, ["conv_id", "call_id"], "left")
-    needs = materialize(spark, needs.select(calls["row"], named["row"].alias("need")), "call-needs")
-    settled = calls.where(F.size("needs") == 0).select("row", F.lit(0).alias("level"))
-    newest, levels, level = materialize(spark, settled, "call-levels"), [], 0
-    while not newest.isEmpty():
-        levels.append(newest)
-        level += 1
-        met = newest.select(F.col("row").alias("need"), F.lit(True).alias("met"))
-        needs = materialize(spark, needs.join(met, "need", "left").groupBy("row").agg(
-            F.collect_list(F.when(F.col("met").isNull(), F.struct("need"))).alias("open")), "call-needs")
-        newest = needs.where(F.size("open") == 0).select("row", F.lit(level).alias("level"))
-        needs = needs.select("row", F.explode("open.need").alias("need"))
-    result = levels[0] if levels else newest
-    for more in levels[1:]:
-        result = result.unionByName(more)
-    return result
+    order, levels = ["conv_id", "turn", "row"], []
+    waiting = calls.select(*order, "name", "needs", F.lit(0).alias("least"), F.lit(None).cast("int").alias("level"))
+    while True:
+        dealt = waiting.repartitionByRange(*order).sortWithinPartitions(*order)
+        tried = materialize(spark, dealt.mapInArrow(_settle, waiting.schema), "call-levels")
+        newest, rest = tried.where("level is not null"), tried.where("level is null")
+        levels.append(newest.select("row", "level"))
+        if newest.isEmpty() or rest.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        met = newest.select("conv_id", F.col("name").alias("need"), F.col("level").alias("met"))
+        needs = rest.select("row", "conv_id", F.explode("needs").alias("need")).join(met, ["conv_id", "need"], "left")
+        needs = needs.groupBy("row").agg(F.collect_list(F.when(F.col("met").isNull(), F.col("need"))).alias("needs"),
+                                         F.max("met").alias("met"))
+        waiting = rest.drop("needs").join(needs, "row").withColumn(
+            "least", F.greatest("least", F.col("met") + 1)).select(waiting.columns)
 
 
 def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -153,7 +190,9 @@ def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, t
     answers = results.where(known).groupBy("conv_id", "call_id").agg(
         F.array_sort(F.transform(F.collect_list(F.struct("result")), lambda x: x["result"])).alias("answers"))
     answered = named.join(answers, ["conv_id", "call_id"], "left").select("row", "answers", F.lit(True).alias("first"))
-    linked = checked.join(answered, "row", "left").join(_levels(spark, checked, named), "row", "left")
+    names = named.select("row", F.col("call_id").alias("name"))
+    levels = _levels(spark, checked.select("row", "conv_id", "turn", "needs").join(names, "row", "left"))
+    linked = checked.join(answered, "row", "left").join(levels, "row", "left")
 
     misnamed = (F.when(F.col("conv_id").isNull(), "the conversation is missing")
                 .when(F.col("call_id").isNull(), "the id is missing")

@@ -6,10 +6,12 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
+from cafecast.llm import tool_calls
 from cafecast.llm.dedup_stream import resolve_texts, sha256, track_texts
 from cafecast.llm.tool_calls import canonical, link_tool_calls, schema_fault
 from cafecast.llm.url_rules import judge_urls
 from cafecast.llm.warc import parse_record, read_archive, read_archives, record, write_archive, write_archives
+from cafecast.session import materialize
 from cafecast.streaming.common import file_stream, run_to_end
 
 RULES = [("com", "/", "allow"), ("Example.com", "/en", "block"), ("www.example.com", "/en/a/", "allow"), ("net", None, "block")]
@@ -118,6 +120,23 @@ def test_every_tool_call_is_returned(spark):
         (None, None, None, 0, "the conversation is missing", False, [])], key=str)
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(tool_calls, "materialize", lambda s, df, name: tables.append(name) or materialize(s, df, name))
+    # Calls made up for the test: each needs the one before, over more than one task.
+    calls = spark.range(600).selectExpr(
+        "id div 500 conv_id", "id turn", "string(id) call_id", "'t' tool",
+        "if(id % 500 = 0, '{}', concat('{\"q\": {\"$result\": ', id - 1, '}}')) arguments")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = link_tool_calls(spark, calls, spark.createDataFrame([], "conv_id long, call_id string, result string"),
+                              spark.createDataFrame([("t", "{}")], "tool string, schema string")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.turn, r.level) for r in got) == [(i, i % 500) for i in range(600)]
+    assert 1 < tables.count("call-levels") < 30
+
+
 def test_schema_faults():
     assert schema_fault(True, {"type": "integer"})
     assert schema_fault([1, "x"], {"type": "array", "items": {"type": "integer"}}) == "arguments[1] is not of type integer"
