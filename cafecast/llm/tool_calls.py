@@ -7,9 +7,13 @@ argument ``{"$result": ID}`` stands for the result of the call ID of the same co
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from fractions import Fraction
+from functools import lru_cache, reduce
+from operator import ge, gt, le, lt
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,16 @@ from cafecast.session import materialize
 REFERENCE = "$result"
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
           "null": type(None)}
+_LIMITS = {"minimum": ("number", ge), "maximum": ("number", le), "exclusiveMinimum": ("number", gt),
+           "exclusiveMaximum": ("number", lt), "minLength": ("string", ge), "maxLength": ("string", le),
+           "minItems": ("array", ge), "maxItems": ("array", le), "minProperties": ("object", ge),
+           "maxProperties": ("object", le)}
+_CHECKED = {*_LIMITS, "type", "enum", "const", "multipleOf", "pattern", "required", "properties", "patternProperties",
+            "additionalProperties", "prefixItems", "items", "additionalItems", "uniqueItems", "$ref", "allOf", "anyOf",
+            "oneOf", "not"}
+# Keywords that constrain nothing.
+_NOTES = {"title", "description", "default", "example", "examples", "deprecated", "readOnly", "writeOnly", "$comment",
+          "$schema", "$id", "$defs", "definitions"}
 
 
 def canonical(value) -> str:
@@ -41,37 +55,153 @@ def references(value) -> Iterator[str]:
             stack += value
 
 
-def schema_fault(value, schema: dict, path: str = "arguments") -> str | None:
-    """The first way in which a value departs from a JSON schema, or None.
+def _key(value) -> str:
+    """Equal for values that JSON schema takes as equal, such as 1 and 1.0."""
+    def plain(x):
+        if isinstance(x, dict):
+            return {k: plain(v) for k, v in x.items()}
+        if isinstance(x, list):
+            return [plain(v) for v in x]
+        return int(x) if isinstance(x, float) and x.is_integer() else x
+    return canonical(plain(value))
 
-    Understands type, enum, required, properties, additionalProperties as a boolean, and items.  A
-    reference to a result fits every schema.
-    """
-    if isinstance(value, dict) and set(value) == {REFERENCE}:
-        return None
+
+def _is(value, kind: str) -> bool:
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return isinstance(value, _TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))
+
+
+def _matches(pattern: str, text: str) -> bool:
+    """Whether a pattern of a schema is found in a text; unlike in Python, its $ is only the very end."""
+    ends = re.sub(r"\\.|\[(?:\\.|[^]\\])*]|\$", lambda m: r"\Z" if m[0] == "$" else m[0], pattern, flags=re.DOTALL)
+    return re.search(ends, text, re.ASCII) is not None
+
+
+def _target(root, reference: str):
+    """The part of a schema that a reference such as ``#/$defs/name`` points to."""
+    if reference != "#" and not reference.startswith("#/"):
+        raise LookupError(reference)
+    for step in unquote(reference).split("/")[1:]:
+        step = step.replace("~1", "/").replace("~0", "~")
+        root = root[int(step) if isinstance(root, list) else step]
+    return root
+
+
+def _faults(value, schema, path: str, root) -> Iterator[tuple[bool, str]]:
+    """Each fault, and whether it is certain; constraints that cannot be checked give uncertain ones."""
+    if schema is True or (isinstance(value, dict) and set(value) == {REFERENCE}):
+        return
+    if schema is False:
+        yield True, f"{path} is not allowed"
+        return
+    for name in sorted(set(schema) - _CHECKED - _NOTES):
+        if not name.startswith("x-"):
+            yield False, f"{path} is not checked for {name}"
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
-    fits = any(isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds)
-    if kinds and not fits:
-        return f"{path} is not of type {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
-        return f"{path} is none of the allowed values"
+    if kinds and not any(_is(value, k) for k in kinds):
+        yield True, f"{path} is not of type {' or '.join(kinds)}"
+    open_value = next(references(value), None) is not None  # a part of it is known only when the call runs
+    allowed = schema.get("enum", [schema["const"]] if "const" in schema else None)
+    if "enum" in schema and "const" in schema:
+        allowed = [x for x in allowed if _key(x) == _key(schema["const"])]
+    if allowed is not None and not open_value and _key(value) not in map(_key, allowed):
+        yield True, f"{path} is none of the allowed values"
+    for name, (kind, fits) in _LIMITS.items():
+        if name in schema and _is(value, kind):
+            if isinstance(schema[name], bool):
+                yield False, f"{path} is not checked for {name}"
+            elif not fits(value if kind == "number" else len(value), schema[name]):
+                yield True, f"{path} breaks {name} {schema[name]}"
+    if "multipleOf" in schema and _is(value, "number") and Fraction(str(value)) % Fraction(str(schema["multipleOf"])):
+        yield True, f"{path} breaks multipleOf {schema['multipleOf']}"
+    if "pattern" in schema and isinstance(value, str):
+        try:
+            if not _matches(schema["pattern"], value):
+                yield True, f"{path} does not match {schema['pattern']}"
+        except re.error:
+            yield False, f"{path} is not checked for pattern"
+
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
         for name in schema.get("required", []):
             if name not in value:
-                return f"{path}.{name} is missing"
+                yield True, f"{path}.{name} is missing"
         for name in sorted(value):
-            if name in known:
-                if fault := schema_fault(value[name], known[name], f"{path}.{name}"):
-                    return fault
-            elif schema.get("additionalProperties") is False:
-                return f"{path}.{name} is not known"
-    if isinstance(value, list) and "items" in schema:
+            try:
+                parts = [x for pattern, x in patterns.items() if _matches(pattern, name)]
+            except re.error:
+                yield False, f"{path}.{name} is not checked for patternProperties"
+                continue
+            parts += [known[name]] if name in known else []
+            if not parts and schema.get("additionalProperties") is False:
+                yield True, f"{path}.{name} is not known"
+            for part in parts or [schema.get("additionalProperties", True)]:
+                if part is not False or parts:
+                    yield from _faults(value[name], part, f"{path}.{name}", root)
+    if isinstance(value, list):
+        first, rest = schema.get("prefixItems", []), schema.get("items", True)
+        if isinstance(rest, list):
+            first, rest = rest, schema.get("additionalItems", True)
         for i, item in enumerate(value):
-            if fault := schema_fault(item, schema["items"], f"{path}[{i}]"):
-                return fault
-    return None
+            yield from _faults(item, first[i] if i < len(first) else rest, f"{path}[{i}]", root)
+        if schema.get("uniqueItems") and len(set(map(_key, value))) < len(value):
+            yield True, f"{path} has equal items"
+
+    if "$ref" in schema:
+        try:
+            part = _target(root, schema["$ref"])
+        except (LookupError, ValueError, TypeError):
+            yield False, f"{path} is not checked for $ref {schema['$ref']}"
+        else:
+            yield from _faults(value, part, path, root)
+    for part in schema.get("allOf", []):
+        yield from _faults(value, part, path, root)
+    for name in [x for x in ("anyOf", "oneOf", "not") if x in schema]:
+        parts = [schema[name]] if name == "not" else schema[name]
+        found = [_worst(_faults(value, part, path, root)) for part in parts]
+        fitting, unsure = found.count(None), [x for x in found if x and not x[0]]
+        if name == "anyOf":
+            good, bad = fitting > 0, not unsure
+        else:
+            most = int(name == "oneOf")
+            good = (fitting == most and not unsure) or (fitting > most and open_value)
+            bad = fitting > most or not unsure
+        if not good:
+            yield (True, f"{path} does not fit {name}") if bad else unsure[0]
+
+
+def _worst(faults: Iterator[tuple[bool, str]]) -> tuple[bool, str] | None:
+    """The first certain fault, else the first uncertain one."""
+    unsure = None
+    for fault in faults:
+        if fault[0]:
+            return fault
+        unsure = unsure or fault
+    return unsure
+
+
+def schema_fault(value, schema: dict | bool) -> str | None:
+    """The first way in which arguments depart from a JSON schema, or None if they are valid.
+
+    Where they keep to all that is understood, but the schema has a constraint that is not (such as format or
+    if), the answer says that it is not checked.  A reference to a result fits every schema.
+    """
+    try:
+        fault = _worst(_faults(value, schema, "arguments", schema))
+    except (ArithmeticError, AttributeError, LookupError, RecursionError, TypeError, ValueError):
+        return "arguments are not checked, as the schema is broken"
+    return fault and fault[1]
+
+
+@lru_cache(256)
+def _parsed(schema: str):
+    """A schema from its JSON, or None if it is broken."""
+    try:
+        return json.loads(schema)
+    except (ValueError, RecursionError):
+        return None
 
 
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,9 +213,10 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 value = json.loads(arguments or "")
                 text, needs = canonical(value), sorted(set(references(value)))
-                fault = "the tool is not known" if schema is None else schema_fault(value, json.loads(schema))
             except (ValueError, RecursionError):
                 fault = "arguments are not JSON"
+            else:
+                fault = "the tool is not known" if schema is None else schema_fault(value, _parsed(schema))
             faults.append(fault)
             texts.append(text)
             used.append(needs)

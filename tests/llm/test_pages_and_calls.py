@@ -143,3 +143,34 @@ def test_schema_faults():
     assert schema_fault({"a": 1}, {"additionalProperties": False}) == "arguments.a is not known"
     assert schema_fault("b", {"enum": ["a"]})
     assert canonical({"b": 1, "a": "é"}) == '{"a":"é","b":1}'
+
+
+@pytest.mark.parametrize(("schema", "good", "bad"), [
+    ({"minimum": 1, "exclusiveMaximum": 3}, [1, 2.5, "x"], [0, 3]),
+    ({"multipleOf": 0.1}, [0.3, 2], [0.25]),
+    ({"pattern": "^a+$", "maxLength": 2}, ["a", "aa", 7], ["b", "a\n", "aaa"]),
+    ({"const": 1}, [1, 1.0], [True, "1"]),
+    ({"type": "integer"}, [1, 2.0], [True, 1.5]),
+    ({"uniqueItems": True, "minItems": 1}, [[1, True]], [[], [1, 1.0]]),
+    ({"prefixItems": [{"type": "string"}], "items": False}, [["a"], []], [[1], ["a", 1]]),
+    ({"patternProperties": {"^x": {"type": "null"}}, "additionalProperties": {"type": "string"}},
+     [{"x1": None, "y": "a"}], [{"x1": "a"}, {"y": None}]),
+    ({"anyOf": [{"type": "string"}, {"minimum": 5}]}, ["a", 5], [4]),
+    ({"oneOf": [{"type": "number"}, {"minimum": 5}]}, [4, "a"], [6]),
+    ({"not": {"type": "string"}}, [1, {"$result": "a"}], ["a"]),
+    ({"oneOf": [{"required": ["a"]}, {"properties": {"a": {"type": "null"}}}]}, [{"a": {"$result": "b"}}, {}], [{"a": None}]),
+    ({"$ref": "#/$defs/a~1b", "$defs": {"a/b": {"items": {"$ref": "#/$defs/a~1b"}, "type": "array"}}}, [[[]]], [[1]]),
+])
+def test_schema_keywords(schema, good, bad):
+    assert [schema_fault(x, schema) for x in good] == [None] * len(good)
+    assert all("not checked" not in schema_fault(x, schema) for x in bad)
+
+
+def test_unknown_constraints_do_not_pass():
+    assert schema_fault("x", {"type": "string", "format": "date"}) == "arguments is not checked for format"
+    assert schema_fault(1, {"type": "string", "format": "date"}) == "arguments is not of type string"
+    assert schema_fault(1, {"not": {"format": "date"}}) == "arguments is not checked for format"
+    assert schema_fault(1, {"$ref": "http://localhost/a"}) == "arguments is not checked for $ref http://localhost/a"
+    assert "broken" in schema_fault(1, {"$ref": "#"})
+    assert "broken" in schema_fault({}, None)
+    assert schema_fault(1, {"title": "a", "description": "b", "default": 1}) is None
