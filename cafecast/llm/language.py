@@ -13,15 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cafecast.llm.learn import hash_sample
 from cafecast.llm.text import fold_case, gram_counts, slices
 
 BUCKETS = 4096
 DIMENSIONS = 16
 SAMPLE_ROWS = 4_000
+LEAST_ROWS = 100
 PRECISION = 0.99
 UNDETERMINED = "und"
 
@@ -58,10 +58,12 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_language(shares: np.ndarray, answers: np.ndarray, languages: list[str], steps: int = 3_000, rate: float = 20.0,
                  seed: int = 3) -> LanguageModel:
-    """Train on four fifths of the rows and calibrate on the rest."""
+    """Train on four fifths of the rows, with at least one of each language, and calibrate on the rest."""
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(shares))
     held, order = order[:len(order) // 5], order[len(order) // 5:]
+    needed = np.isin(held, np.unique(answers, return_index=True)[1])
+    held, order = held[~needed], np.concatenate([order, held[needed]])
     embeddings = draw.normal(0, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     for step in range(steps if len(order) else 0):
@@ -95,18 +97,35 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": batch["lang"], "shares": pa.array(rows, pa.binary())})
 
 
+def _language_sample(known: DataFrame, sizes: dict[str, int], sample_rows: int) -> DataFrame:
+    """Rows of each language in proportion to its size, but ``LEAST_ROWS`` or all it has where that is less."""
+    total, draw = sum(sizes.values()), F.xxhash64(F.lit("sample"), "id", "text")
+    limits = {x: max(LEAST_ROWS, sample_rows * n // total) for x, n in sizes.items()}
+    of = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("lang")]
+    # A few more than wanted pass the hash, so that ranking them is cheap at any table size.
+    bounds = {x: int(min(1.0, (1.2 * limits[x] + 50) / n) * (1 << 30)) for x, n in sizes.items()}
+    passed = known.where(F.pmod(draw, F.lit(1 << 30)) < of(bounds))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+    return passed.withColumn("place", place).where(F.col("place") <= of(limits)).drop("place")
+
+
 def train_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                    sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on at most ``sample_rows`` texts with a language, drawn evenly by a hash of the id."""
+    """Fit on a sample of the texts with a language, drawn by a hash and the same in every run.
+
+    Of each language it takes at most its share of ``sample_rows``, or ``LEAST_ROWS`` if that is more, so that
+    every language is learnt however rare it is.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    chosen = hash_sample(known, ["id"], sample_rows)
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 1.0)
+    chosen = _language_sample(known, sizes, sample_rows)
     rows = chosen.repartition(16).mapInArrow(_shares, "lang string, shares binary").toPandas()
     rows = rows.sort_values(["lang", "shares"])
     languages = sorted(set(rows.lang))
     shares = np.frombuffer(b"".join(rows.shares), "<f2").reshape(-1, BUCKETS).astype(np.float32)
-    if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 1.0)
     return fit_language(shares, np.searchsorted(languages, rows.lang.to_numpy(str)), languages)
 
 

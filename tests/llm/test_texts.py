@@ -118,6 +118,18 @@ def test_language_of_unseen_texts(spark, small_dir):
     assert got.score.between(0, 1).all()
 
 
+def test_rare_languages_are_learnt(spark):
+    # Texts made up for the test, in two languages of which one is rare.
+    docs = spark.range(20_000).selectExpr(
+        "id doc_id", "if(id % 400 = 7, 'zumo queso ', 'the weather ') || id text", "if(id % 400 = 7, 'es', 'en') lang")
+    model = train_language(docs, sample_rows=200)
+    got = identify_language(docs.where("doc_id < 1000"), model).join(docs, "doc_id")
+    assert model.languages == ["en", "es"]
+    assert got.where("lang_pred != lang").isEmpty()
+    single = docs.where("lang = 'en'").limit(30).union(docs.where("lang = 'es'").limit(1))
+    assert identify_language(docs.where("doc_id = 407"), train_language(single)).first().lang_pred == "es"
+
+
 def test_words_are_found_by_bytes():
     from cafecast.llm.text import SPACES, find_words, slices
 
