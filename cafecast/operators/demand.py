@@ -157,15 +157,19 @@ def expand_demand(expected: DataFrame, factors: DataFrame, mix: DataFrame, menu:
     deviation ``jitter``), at least 1.  Products are drawn by the band's mix,
     hours by the hour weights, quantities by the quantity weights; minutes and
     seconds are uniform.  Draws hash (seed, shop, day, line), so output does not
-    depend on partitioning.  The running id offset is a window over shop-days,
-    one row per shop and day, never over line items.
+    depend on partitioning.  The running id offset is a window over dates plus
+    one over the shops of each date, so no task holds all shop-days.
     """
     z = F.sqrt(-2.0 * F.log(1.0 - uniform(seed, "store_id", "date", F.lit("n1")))) * \
         F.cos(2.0 * 3.141592653589793 * uniform(seed, "store_id", "date", F.lit("n2")))
     counted = expected.withColumn(
         "_n", F.greatest(F.lit(1), (F.col("expected_transactions") * (1.0 + jitter * z)).cast("bigint")))
-    order = Window.orderBy("date", "store_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counted.withColumn("_first_id", F.lit(start_id) + F.coalesce(F.sum("_n").over(order), F.lit(0)))
+    dates = Window.orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
+    shops = Window.partitionBy("date").orderBy("store_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.groupBy(F.col("date").alias("_date")).agg(F.sum("_n").alias("_of_date")).select(
+        "_date", F.coalesce(F.sum("_of_date").over(dates), F.lit(0)).alias("_before"))
+    offsets = counted.join(before, F.col("date").eqNullSafe(F.col("_date"))).withColumn(
+        "_first_id", F.lit(start_id) + F.col("_before") + F.coalesce(F.sum("_n").over(shops), F.lit(0)))
     lines = offsets.select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_i"))
 
     draws = draw_tables(factors, mix).withColumnRenamed("band", "temp_category")

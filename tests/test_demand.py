@@ -1,5 +1,7 @@
 """Demand planning laws and the fault-injection audit."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from cafecast.operators import demand, quality
@@ -52,6 +54,17 @@ def test_synthetic_sales_are_consecutive_and_partition_independent(spark, small_
     assert sales.where(F.col("product_type").isNull() | (F.col("transaction_qty") < 1)).isEmpty()
 
 
+def test_synthetic_ids_follow_dates_and_shops(spark, small_dir):
+    sales = planning.synthetic_sales_expand(spark, small_dir)
+    days = [tuple(r) for r in sales.orderBy("transaction_id").select("transaction_date", "store_id").collect()]
+    assert days == sorted(days)
+    # Only sums come together in one task, never the shop-days themselves.
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    gathered = re.findall(r"Exchange SinglePartition.*\n\W*(?:\d+\W+)?(\w+)", plan)
+    assert gathered
+    assert all("Aggregate" in x for x in gathered), gathered
+
+
 def test_validation_catches_injected_faults(spark, small_dir):
     faulted = planning.inject_faults(spark, small_dir)
     validated = quality.judge_sales(faulted, keep=["line_no", "fault"])
