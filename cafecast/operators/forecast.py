@@ -10,7 +10,7 @@ messages are split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafecast.sources.messages import FORECAST_MEASURES
@@ -44,3 +44,22 @@ def expand_fold(folded: DataFrame, keep_ids: bool = False) -> DataFrame:
 def current_forecasts(decoded: DataFrame) -> DataFrame:
     """One row per (store_location, date): the forecast table after every message is applied."""
     return expand_fold(usable_forecasts(decoded).groupBy(*KEYS).agg(*fold_aggregates()))
+
+
+def forecast_revisions(decoded: DataFrame) -> DataFrame:
+    """Number the revisions of each (store_location, date) by ``fetched_at`` and compare each with the one before.
+
+    Messages that agree in location, date and ``fetched_at`` are one revision, of which the first to arrive
+    counts.  A change is null where either value is, and for the first revision.
+    """
+    measures = ["weather_code", *FORECAST_MEASURES]
+    keys = [*KEYS, "fetched_at"]
+    revisions = (usable_forecasts(decoded).where(F.col("fetched_at").isNotNull()).groupBy(*keys)
+                 .agg(F.min_by(F.struct(*measures), "message_id").alias("now")))
+    by_time = Window.partitionBy(*KEYS).orderBy("fetched_at")
+    numbered = revisions.select(*keys, "now", F.row_number().over(by_time).alias("revision_no"),
+                                F.lag("now").over(by_time).alias("before"))
+    changes = [c for m in FORECAST_MEASURES
+               for c in (F.col(f"now.{m}"), (F.col(f"now.{m}") - F.col(f"before.{m}")).alias(f"{m}_change"))]
+    return numbered.select(*KEYS, "revision_no", "fetched_at", "now.weather_code",
+                           F.col("before.weather_code").alias("previous_weather_code"), *changes)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cafecast.functions.money import line_revenue, money_sum
 from cafecast.functions.parsing import parse_date, parse_long, parse_price, parse_quantity, parse_time
 from cafecast.functions.text import tidy_text
 
@@ -110,6 +111,23 @@ def validate_sales(clean: DataFrame, order_col: str = "line_no") -> DataFrame:
     )
 
 
+def reused_ids(validated: DataFrame, order_col: str) -> DataFrame:
+    """Per shop and day, what became of rows rejected for nothing but a repeated transaction id.
+
+    Such a row is a copy if an earlier row, accepted or not, equals it in every sale column, nulls
+    included; else it is a lost sale: another sale under an id already used.  Equal rows are therefore one
+    group, of which only the earliest can be a lost sale, and a group needs no look at any other.
+    """
+    repeated = F.when(F.col("reason") == "duplicate_transaction_id", F.col(order_col))
+    groups = validated.groupBy(*SALE_COLUMNS).agg(
+        F.count(repeated).alias("repeated"), F.min(repeated).alias("first_repeated"), F.min(order_col).alias("first"))
+    lost = F.col("first_repeated") == F.col("first")
+    revenue = F.when(lost, line_revenue()).otherwise(F.lit(0).cast("decimal(12,2)"))
+    return groups.where("repeated > 0").groupBy("store_id", "transaction_date").agg(
+        F.count_if(lost).alias("lost_sales"), (F.sum("repeated") - F.count_if(lost)).alias("copies"),
+        money_sum(revenue).alias("lost_revenue"))
+
+
 def status_summary(validated: DataFrame, value_name: str, input_name: str = "input") -> DataFrame:
     """Rows (metric, count): input, accepted and rejected totals, then one row per full reason."""
     totals = validated.agg(

@@ -17,7 +17,15 @@ from cafecast.functions.calendar import weekday_name
 from cafecast.functions.text import location_key
 from cafecast.operators import model
 from cafecast.plans.history import joined_sales_weather
-from cafecast.plans.live import live_run, stored_forecasts
+from cafecast.plans.live import (
+    LiveRun,
+    ingest_forecasts,
+    land_sales,
+    live_revenue,
+    live_run,
+    route_sales,
+    stored_forecasts,
+)
 from cafecast.session import materialize, run_folder
 from cafecast.sources import tables
 
@@ -57,21 +65,60 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict_revenue(forecast_scoring_features(spark, data_dir), fitted)
 
 
-def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on all history shop-days, score every stored forecast day, replace the prediction table.
+def publish_predictions(spark: SparkSession, data_dir: str, forecasts: DataFrame, path: str) -> None:
+    """Fit on all history shop-days, score every forecast day and replace the prediction table at ``path``.
 
-    R-squared on the training rows is reported in the log.
+    A table that already holds these predictions stays as it is.  R-squared on the training rows is
+    reported in the log.
     """
     train = _training(spark, data_dir)
     fitted = model.fit_revenue_model(train)
     r2 = model.r_squared(train, fitted).first()
     log.info("revenue model fitted on %s rows, R-squared %s", r2["training_rows"], r2["r2"])
-    predictions = model.predict_revenue(forecast_scoring_features(spark, data_dir), fitted)
+    new = model.predict_revenue(model.forecast_scoring_features(forecasts), fitted)
+    if tables.table_exists(spark, path):
+        new = materialize(spark, new, "predictions")
+        if tables.same_content(new, tables.read_output(spark, path).drop("created_at")):
+            return
+    tables.replace(spark, new.withColumn("created_at", F.current_timestamp()), path)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted revenue of every stored forecast day, after replacing the prediction table."""
     path = f"{run_folder(spark, 'predictions')}/sales_prediction"
-    tables.replace(spark, predictions.withColumn("created_at", F.current_timestamp()), path)
+    publish_predictions(spark, data_dir, stored_forecasts(spark, data_dir), path)
     return tables.read_output(spark, path).drop("created_at")
 
 
+def refresh_live(spark: SparkSession, data_dir: str, root: str) -> LiveRun:
+    """Run the five live jobs in dependency order on the tables and checkpoints below ``root``.
+
+    Each job takes up what has arrived since its last run and leaves its tables alone if nothing has, so
+    a run that stopped midway is finished by the next one.
+    """
+    run = LiveRun(root.rstrip("/"))
+    ingest_forecasts(spark, data_dir, run)
+    land_sales(spark, data_dir, run)
+    route_sales(spark, run)
+    live_revenue(spark, run)
+    publish_predictions(spark, data_dir, tables.read_output(spark, run.forecasts), run.predictions)
+    return run
+
+
+def live_feeds_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring every live table up to date; one row per table with its row count.
+
+    Give a lasting ``root`` to continue from one run to the next; without one, all messages are taken anew.
+    """
+    run = refresh_live(spark, data_dir, root or run_folder(spark, "live-refresh"))
+    written = {"weather_forecast": tables.read_output(spark, run.forecasts), "raw_sales": spark.read.parquet(run.raw),
+               "curated_sales": spark.read.parquet(run.curated), "rejected_sales": spark.read.parquet(run.rejects),
+               "live_store_day_revenue": tables.read_output(spark, run.revenue),
+               "sales_prediction": tables.read_output(spark, run.predictions)}
+    counts = [(name, tables.row_count(table)) for name, table in written.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def _with_weekday(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("weekday", weekday_name("prediction_date"))
 

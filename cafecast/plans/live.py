@@ -14,14 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafecast.operators.forecast import FORECAST_TABLE_COLUMNS, current_forecasts
-from cafecast.operators.quality import SALE_COLUMNS
+from cafecast.operators.forecast import FORECAST_TABLE_COLUMNS, current_forecasts, forecast_revisions
+from cafecast.operators.quality import SALE_COLUMNS, judge_sales, reused_ids
 from cafecast.session import run_folder
 from cafecast.sources import tables
 from cafecast.plans.history import validated_till
-from cafecast.sources.messages import decode_forecasts
+from cafecast.sources.archive import forecast_messages
+from cafecast.sources.messages import decode_forecasts, decode_sales
 from cafecast.streaming.common import file_stream, run_to_end
 from cafecast.streaming.forecast import forecast_upsert_stream
+from cafecast.streaming.publish import log_stream
 from cafecast.streaming.sales import (
     CURATED_COLUMNS,
     landing_stream,
@@ -49,10 +51,30 @@ def stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the forecast messages from the earliest into the keyed forecast table; return the table."""
-    root = run_folder(spark, "forecast-stream")
-    feed = file_stream(spark, feed_path(data_dir, "forecast_feed"))
-    run_to_end(forecast_upsert_stream(spark, feed, f"{root}/weather_forecast", f"{root}/_checkpoints/forecast"))
-    return tables.read_output(spark, f"{root}/weather_forecast").select(*FORECAST_TABLE_COLUMNS)
+    run = LiveRun(run_folder(spark, "forecast-stream"))
+    ingest_forecasts(spark, data_dir, run)
+    return tables.read_output(spark, run.forecasts).select(*FORECAST_TABLE_COLUMNS)
+
+
+def forecast_payload_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take forecast responses to the current forecast table in two streams; returns the table.
+
+    The first publishes a message per location and day, the second folds the messages into the table.
+    Responses have the form of archived weather payloads.  With a lasting ``root`` each run takes up the
+    responses that have arrived since the last one.
+    """
+    root = root or run_folder(spark, "forecast-ingest")
+    log, table = f"{root}/forecast_messages", f"{root}/weather_forecast"
+    messages = forecast_messages(file_stream(spark, feed_path(data_dir, "weather_archive")))
+    run_to_end(log_stream(messages, log, f"{root}/_checkpoints/messages"))
+    feed = file_stream(spark, log, schema=messages.schema)
+    run_to_end(forecast_upsert_stream(spark, feed, table, f"{root}/_checkpoints/forecast"))
+    return tables.read_output(spark, table).select(*FORECAST_TABLE_COLUMNS)
+
+
+def forecast_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of each location's forecast for a day, by the time it was fetched, with its changes."""
+    return forecast_revisions(forecast_messages_parse(spark, data_dir))
 
 
 def forecast_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +85,18 @@ def forecast_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class LiveRun:
+    """Where the tables and checkpoints of the live jobs lie below one folder."""
+
     root: str
 
+    @property
+    def forecasts(self) -> str:
+        return f"{self.root}/weather_forecast"
+
+    @property
+    def predictions(self) -> str:
+        return f"{self.root}/sales_prediction"
+
     @property
     def raw(self) -> str:
         return f"{self.root}/raw_sales"
@@ -89,6 +121,11 @@ class LiveRun:
         return f"{self.root}/_checkpoints/{name}"
 
 
+def ingest_forecasts(spark: SparkSession, data_dir: str, run: LiveRun) -> None:
+    feed = file_stream(spark, feed_path(data_dir, "forecast_feed"))
+    run_to_end(forecast_upsert_stream(spark, feed, run.forecasts, run.checkpoint("forecast")))
+
+
 def land_sales(spark: SparkSession, data_dir: str, run: LiveRun) -> None:
     feed = file_stream(spark, feed_path(data_dir, "sales_feed"))
     run_to_end(landing_stream(spark, feed, run.raw, run.batch_log, run.checkpoint("landing")))
@@ -182,6 +219,12 @@ def live_rejection_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.withColumn("rejected_pct", share.cast("double")).orderBy("arrival_date")
 
 
+def reused_id_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and day, the live sales rejected only because an id was used before: lost sales and mere copies."""
+    landed = decode_sales(tables.read_table(spark, data_dir, "sales_feed"))
+    return reused_ids(judge_sales(landed, keep=["message_id"], order_col="message_id"), "message_id")
+
+
 def sales_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted history sales as one JSON message each, also written to a folder sink."""
     accepted = validated_till(spark, data_dir).where(F.col("status") == "accepted")

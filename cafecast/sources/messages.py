@@ -2,7 +2,7 @@
 
 Payloads are parsed with ``from_json`` against an all-text schema, so a
 cut-short, empty or non-object payload gives null instead of raising.  Values are then typed with the same parsers as the till
-export.  Number literals are captured from the payload text itself, because
+export.  Numbers of live sales are turned into strings before parsing, because
 Spark re-renders parsed numbers (``4.80`` would come back as ``4.8``).
 """
 
@@ -24,32 +24,38 @@ SALE_FIELDS = ["transaction_id", "transaction_date", "transaction_time", "transa
                "store_location", "product_id", "unit_price", "product_category", "product_type",
                "product_detail"]
 
-# A JSON number token as written, including the non-standard NaN and Infinity.
-_NUMBER = r"(-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)"
+# A JSON number token, including the non-standard NaN and Infinity, up to the end of its value.
+_NUMBER = r"(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)(?=\s*(?:[,}\]]|\z))"
+# Stand-ins for escaped backslashes and quotes: characters that JSON text can't hold unescaped.
+_BACKSLASH, _QUOTE = "\x01", "\x02"
 
 
-def parse_object(payload: Column, fields: list[str]) -> Column:
-    """Struct of the payload's fields as text; null when it is not one complete JSON object.
+def parse_object(payload: Column, fields: list[str], text: Column | None = None) -> Column:
+    """Struct of the payload's top-level fields as text; null when it is not one complete JSON object.
 
-    The payload is parsed as the only element of a list, because the parser stops at the end of a
-    value: text or a second object after the first would otherwise go unnoticed.
+    The parser stops at the end of a value, so the payload is parsed as the first of two elements of a
+    list.  The second holds the payload's hash, which only arrives if the payload was a single value.
+    ``text`` is the JSON text to parse, if it is a rewritten form of the payload.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema,
+    text = payload if text is None else text
+    end = F.xxhash64(payload).cast("string")
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, "_end"]]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), end, F.lit('"}]')), schema,
                          {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
-    return F.when(payload.rlike(r"^\s*\{[\s\S]*\}\s*\z") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+    whole = payload.rlike(r"^\s*\{[^\x01\x02]*\}\s*\z") & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["_end"] == end)
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
-def number_literal(payload: Column, field: str) -> Column:
-    """The literal of a top-level numeric field exactly as written, or null."""
-    pattern = r'[{,]\s*"' + field + r'"\s*:\s*' + _NUMBER + r"\s*[,}]"
-    found = F.regexp_extract(payload, pattern, 1)
-    return F.when(found != "", found)
+def quote_numbers(payload: Column) -> Column:
+    """The payload with every number written as a string, which keeps its literal (``4.80``, ``200001.0``).
 
-
-def raw_text(payload: Column, obj: Column, field: str) -> Column:
-    """A field as written: a string's content or a number's literal; JSON null gives null."""
-    return F.when(obj.isNotNull(), F.coalesce(number_literal(payload, field), obj[field]))
+    Escaped quotes are set aside, so that each second part between quotes is text outside strings.
+    """
+    masked = F.replace(F.replace(payload, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
+    parts = F.transform(F.split(masked, '"'), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, _NUMBER, '"$0"')).otherwise(part))
+    quoted = F.array_join(parts, '"')
+    return F.replace(F.replace(quoted, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
 
 
 def _double(c: Column) -> Column:
@@ -82,16 +88,15 @@ def decode_sales(feed: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     obj = F.col("_obj")
-    texts = {f: raw_text(payload, obj, f) for f in SALE_FIELDS}
     synthetic = obj["is_synthetic"]
+    whole = parse_object(payload, [*SALE_FIELDS, "is_synthetic"], quote_numbers(payload))
     return (
-        feed.select("message_id", "payload", parse_object(payload, SALE_FIELDS + ["is_synthetic"]).alias("_obj"))
+        feed.select("message_id", whole.alias("_obj"))
         .where(F.col("_obj").isNotNull())
         .select(
             "message_id",
-            parse_long(texts["transaction_id"]).alias("transaction_id"),
-            *[texts[f].alias(f) for f in SALE_FIELDS if f != "transaction_id"],
+            parse_long(obj["transaction_id"]).alias("transaction_id"),
+            *[obj[f].alias(f) for f in SALE_FIELDS if f != "transaction_id"],
             F.when(synthetic.isin("true", "false"), synthetic == "true").alias("is_synthetic"),
         )
     )
-

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cafecast.session import scratch_tables
 from cafecast.sources import tables
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files under ``path`` (a file or a folder), schema taken from the data."""
-    schema = spark.read.parquet(path).schema
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                schema: StructType | None = None) -> DataFrame:
+    """Stream the Parquet files under ``path`` (a file or a folder), with the schema of the data unless given."""
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     source = path.rstrip("/")
     if not _is_dir(spark, source):
@@ -83,7 +85,9 @@ def upsert_batch(batch: DataFrame, path: str, keys: list[str]) -> None:
 
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its source, surfacing any failure."""
-    query.awaitTermination(timeout_s)
+    if not query.awaitTermination(timeout_s) and query.isActive:
+        query.stop()
+        raise TimeoutError(f"stream {query.name} did not end within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cafecast.streaming.common import start
+
 
 def to_messages(df: DataFrame, key: str | None = None) -> DataFrame:
     """One ``value`` per row: the row as a JSON object, nulls written as JSON null."""
@@ -28,3 +30,10 @@ def publish_stream(df: DataFrame, checkpoint: str, kafka_servers: str | None = N
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def log_stream(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+               processing_time: str | None = None):
+    """Start a stream that appends messages to a folder of Parquet files, which other streams can follow."""
+    writer = messages.writeStream.format("parquet").option("path", folder).queryName("message_log")
+    return start(writer, checkpoint, available_now, processing_time)
