@@ -7,7 +7,7 @@ from cafecast.functions.labels import (
     temperature_band,
     weather_condition,
 )
-from cafecast.functions.money import MONEY, line_revenue, money_sum, round_half_even, round_half_up
+from cafecast.functions.money import MONEY, line_revenue, mean_money, money_sum, round_half_even
 from cafecast.functions.parsing import (
     parse_date,
     parse_iso_date,
@@ -25,6 +25,7 @@ __all__ = [
     "day_of_week",
     "line_revenue",
     "location_key",
+    "mean_money",
     "money_sum",
     "month_name",
     "month_number",
@@ -35,7 +36,6 @@ __all__ = [
     "parse_quantity",
     "parse_time",
     "round_half_even",
-    "round_half_up",
     "strip_unicode",
     "temperature_band",
     "tidy_text",

@@ -21,9 +21,16 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(_col(c)).cast(MONEY)
 
 
-def round_half_up(c: Column | str, places: int = 2) -> Column:
-    """Round halves away from zero (SQL ``ROUND``)."""
-    return F.round(_col(c), places)
+def mean_money(total: Column | str, count: Column | str, half_even: bool = False) -> Column:
+    """An exact total divided by a count and rounded once to cents; null without rows.
+
+    Halves go away from zero (SQL ``ROUND``) or to the even cent.  The division is one of whole cents, as
+    a decimal or double quotient would be rounded before it is rounded to cents.
+    """
+    cents, n = (_col(total) * 100).cast("bigint"), F.nullif(_col(count), F.lit(0))
+    whole, rest = F.call_function("div", F.abs(cents), n), F.abs(cents) % n
+    up = (rest * 2 > n) | ((rest * 2 == n) & ((whole % 2 == 1) if half_even else F.lit(True)))
+    return ((whole + up.cast("int")) * F.when(cents < 0, -1).otherwise(1) * F.lit(1).cast("decimal(3,2)") / 100).cast(MONEY)
 
 
 def round_half_even(c: Column | str, places: int = 2) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafecast.functions.labels import temperature_band, weather_condition
+from cafecast.functions.text import tidy_text
 
 # Draws use the low 53 bits of a hash, so dividing by 2^53 gives exact doubles in [0, 1).
 _UNIT = float(1 << 53)
@@ -114,6 +115,74 @@ def demand_plan(expected: DataFrame, factors: DataFrame, mix: DataFrame) -> Data
     return joined.select("store_id", "date", "hour_of_day", "product_id", units.alias("expected_units"))
 
 
+def plan_against_sales(plan: DataFrame, sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Planned and sold units side by side per shop, day and product type.
+
+    Both are summed first and then stacked, so that sales without a type or without a plan, and plans without
+    sales, keep a row each.  Types are compared tidied.
+    """
+    keys = ["store_id", "date", "product_type"]
+    types = menu.select("product_id", tidy_text("product_type").alias("product_type"))
+    planned = plan.join(types, "product_id", "left").groupBy(*keys).agg(F.sum("expected_units").alias("expected_units"))
+    sold = (sales.withColumnRenamed("transaction_date", "date").groupBy(*keys)
+            .agg(F.sum("transaction_qty").cast("bigint").alias("units_sold")))
+    both = planned.unionByName(sold, allowMissingColumns=True).groupBy(*keys).agg(
+        F.max("expected_units").alias("expected_units"), F.coalesce(F.max("units_sold"), F.lit(0)).alias("units_sold"))
+    return both.withColumn("difference", F.col("units_sold") - F.col("expected_units"))
+
+
+def refit_factors(joined: DataFrame, menu: DataFrame) -> DataFrame:
+    """Planning factors as past sales and their weather suggest them, in the form of ``demand_factors``.
+
+    One pass counts sales per shop-day, hour, quantity, category, and band and category; all factors are
+    ratios of these counts.  Band and condition factors relate to ``mild`` and ``cloudy`` days, and are left
+    out if there are none.
+    """
+    hour = F.split("transaction_time", ":")[0].cast("int").cast("string")
+    columns = {"day": F.struct("store_id", "store_location", "transaction_date"), "temp": F.col("temp_category"),
+               "condition": F.col("weather_condition"), "hour": hour, "qty": F.col("transaction_qty").cast("string"),
+               "category": F.col("product_category")}
+    sets = [["day", "temp", "condition"], ["hour"], ["qty"], ["category"], ["temp", "category"]]
+    counts = joined.select(*[c.alias(n) for n, c in columns.items()]).groupingSets(sets, *columns).agg(
+        F.count(F.lit(1)).alias("sales"), *[F.grouping(n).alias(f"no_{n}") for n in columns])
+
+    def entry(kind: str, key: Column | str, band: str | None = None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), (F.lit(key) if isinstance(key, str) else key).alias("factor_key"),
+                        (F.col(band) if band else F.lit(None).cast("string")).alias("band"))
+
+    entries = (F.when(F.col("no_day") == 0, F.array(entry("base_transactions", "daily"), entry("temp_band", F.col("temp")),
+                                                    entry("condition", F.col("condition"))))
+               .when(F.col("no_hour") == 0, F.array(entry("hour_weight", F.col("hour"))))
+               .when(F.col("no_qty") == 0, F.array(entry("qty_weight", F.col("qty"))))
+               .when(F.col("no_temp") == 0, F.array(entry("category_boost", F.col("category"), "temp")))
+               .otherwise(F.array(entry("category_weight", F.col("category")))))
+    summed = counts.select(F.explode(entries).alias("e"), "sales").groupBy("e.kind", "e.factor_key", "e.band").agg(
+        F.sum("sales").alias("sales"), F.avg("sales").alias("mean"))
+
+    def over(value: Column, *keys: str) -> Column:
+        return value.over(Window.partitionBy("kind", *keys))
+
+    usual = F.when(F.col("factor_key").isin("mild", "cloudy"), F.col("mean"))
+    shares = summed.withColumns({"share": F.col("sales") / over(F.sum("sales"), "band"), "usual": over(F.max(usual))})
+    plain = shares.where(~F.col("kind").startswith("category_") & F.col("factor_key").isNotNull()).select(
+        "kind", "factor_key", "band",
+        F.when(F.col("kind") == "base_transactions", F.col("mean")).when(F.col("kind") == "hour_weight", F.col("sales"))
+        .when(F.col("kind") == "qty_weight", F.col("share")).otherwise(F.col("mean") / F.col("usual")).alias("factor"))
+
+    listed = menu.groupBy("product_category").agg(F.count(F.lit(1)).alias("products")).select(
+        F.col("product_category").alias("factor_key"), "products", tidy_text("product_category").alias("category"))
+    by_category = shares.where(F.col("kind").startswith("category_")).groupBy(F.col("factor_key").alias("category")).agg(
+        F.max(F.when(F.col("kind") == "category_weight", F.col("share"))).alias("share"),
+        F.collect_list(F.when((F.col("kind") == "category_boost") & F.col("band").isNotNull(),
+                              F.struct("band", "share"))).alias("bands"))
+    known = listed.join(by_category, "category", "left")
+    weights = known.select(F.lit("category_weight").alias("kind"), "factor_key", F.lit(None).cast("string").alias("band"),
+                           (F.coalesce("share", F.lit(0.0)) / F.col("products")).alias("factor"))
+    boosts = known.select("factor_key", "share", F.explode("bands").alias("b")).select(
+        F.lit("category_boost").alias("kind"), "factor_key", "b.band", (F.col("b.share") / F.col("share")).alias("factor"))
+    return plain.where(F.col("factor").isNotNull()).unionByName(weights).unionByName(boosts)
+
+
 def uniform(seed: int, *parts: Column | str) -> Column:
     """Deterministic uniform draw in [0, 1) from a hash of the seed and the given columns."""
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]

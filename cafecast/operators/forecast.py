@@ -10,9 +10,11 @@ messages are split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cafecast.functions.text import location_key
+from cafecast.operators.enrich import label_weather
 from cafecast.sources.messages import FORECAST_MEASURES
 
 LATEST_FIELDS = ["weather_code", *FORECAST_MEASURES, "fetched_at"]
@@ -63,3 +65,28 @@ def forecast_revisions(decoded: DataFrame) -> DataFrame:
                for c in (F.col(f"now.{m}"), (F.col(f"now.{m}") - F.col(f"before.{m}")).alias(f"{m}_change"))]
     return numbered.select(*KEYS, "revision_no", "fetched_at", "now.weather_code",
                            F.col("before.weather_code").alias("previous_weather_code"), *changes)
+
+
+def accuracy_by_lead(revisions: DataFrame, clean_weather: DataFrame) -> DataFrame:
+    """Compare every forecast revision with the weather observed later, by days from its fetch to its date.
+
+    Forecasts without observed weather are left out.  A forecast whose value is missing is left out of the
+    mean of that value only.
+    """
+    forecast = label_weather(revisions).select(
+        location_key("store_location").alias("_key"), "date", "temperature_mean", "rain_sum", "weather_condition",
+        "temp_category", F.date_diff("date", F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400)
+                                                                   .cast("int"))).alias("lead_days"))
+    observed = label_weather(clean_weather).select(
+        location_key("store_location").alias("_key"), "date", *[
+            F.col(c).alias(f"seen_{c}") for c in ("temperature_mean", "rain_sum", "weather_condition", "temp_category")])
+    warmer = F.col("temperature_mean") - F.col("seen_temperature_mean")
+
+    def hit_rate(label: str) -> Column:
+        return F.avg((F.col(label) == F.col(f"seen_{label}")).cast("double"))
+
+    return forecast.join(observed, ["_key", "date"]).groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(warmer).alias("temperature_bias"),
+        F.avg(F.abs(warmer)).alias("temperature_error"),
+        F.avg(F.abs(F.col("rain_sum") - F.col("seen_rain_sum"))).alias("rain_error"),
+        hit_rate("temp_category").alias("band_hit_rate"), hit_rate("weather_condition").alias("condition_hit_rate"))

@@ -81,6 +81,7 @@ class RevenueModel:
     intercept: float | None
     coefficients: list[float] = field(default_factory=list)
     training_rows: int = 0
+    mean_revenue: float | None = None
 
     @property
     def names(self) -> list[str]:
@@ -97,60 +98,100 @@ class RevenueModel:
         return expr
 
 
-def _label_moments(train: DataFrame) -> list:
-    """Count, means and population covariances of the numeric columns per (condition, band).
+@dataclass
+class Moments:
+    """Size, means and centred cross products of the numeric features and the target, which can be merged."""
+
+    n: int
+    mean: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        n, delta = self.n + other.n, other.mean - self.mean
+        return Moments(n, self.mean + delta * (other.n / n),
+                       self.products + other.products + np.outer(delta, delta) * (self.n * other.n / n))
+
+
+def _label_moments(train: DataFrame, by: Column) -> dict:
+    """Moments per value of ``by`` and (condition, band) pair.
 
     Every row of a label pair has the same one-hot features, so these moments
-    determine the full feature covariance.  The result has one row per label
-    pair present, bounded by the label vocabulary.
+    determine the full feature covariance.  The driver gets one row per value of ``by`` and
+    label pair present, bounded by the calendar and the label vocabulary.
     """
-    cols = [*NUMERIC_FEATURES, "total_revenue"]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}")
-             for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    cols = [F.col(c).cast("double") for c in [*NUMERIC_FEATURES, "total_revenue"]]
+    aggs = [F.count(F.lit(1)).alias("n"), F.array(*map(F.avg, cols)).alias("mean"),
+            F.array(*[F.covar_pop(a, b) for a in cols for b in cols]).alias("cov")]
     present = F.col("weather_condition").isNotNull() & F.col("temp_category").isNotNull()
-    return train.where(present).groupBy("weather_condition", "temp_category").agg(*aggs).collect()
+    rows = train.where(present).groupBy(by.alias("by"), "weather_condition", "temp_category").agg(*aggs).collect()
+    found: dict = {}
+    for r in sorted(rows, key=lambda r: (r["by"], r["weather_condition"], r["temp_category"])):
+        products = np.array(r["cov"]).reshape(len(cols), len(cols)) * r["n"]
+        found.setdefault(r["by"], {})[r["weather_condition"], r["temp_category"]] = Moments(
+            r["n"], np.array(r["mean"]), products)
+    return found
+
+
+def _fit(groups: dict[tuple[str, str], Moments]) -> RevenueModel:
+    """Solve the centred normal equations of the merged label pairs through a pseudo-inverse."""
+    conditions, bands = (sorted({labels[i] for labels in groups}) for i in range(2))
+    d = len(NUMERIC_FEATURES) + len(conditions) + len(bands)
+    if not groups:
+        return RevenueModel(conditions, bands, None, [0.0] * d, 0)
+    numeric = [*range(len(NUMERIC_FEATURES)), d]
+    total = None
+    for (condition, band), moments in groups.items():
+        whole = Moments(moments.n, np.zeros(d + 1), np.zeros((d + 1, d + 1)))
+        whole.mean[numeric] = moments.mean
+        whole.mean[len(NUMERIC_FEATURES) + conditions.index(condition)] = 1.0
+        whole.mean[len(NUMERIC_FEATURES) + len(conditions) + bands.index(band)] = 1.0
+        whole.products[np.ix_(numeric, numeric)] = moments.products
+        total = whole if total is None else total + whole
+    cov = total.products / total.n
+    beta = np.linalg.pinv(cov[:d, :d], rcond=PINV_RCOND, hermitian=True) @ cov[:d, d]
+    intercept = float(total.mean[d] - total.mean[:d] @ beta)
+    return RevenueModel(conditions, bands, intercept, [float(b) for b in beta], int(total.n), float(total.mean[d]))
 
 
 def fit_revenue_model(train: DataFrame) -> RevenueModel:
-    """Least squares on all training rows, minimum-norm on centred data.
+    """Least squares on all training rows, minimum-norm on centred data."""
+    return _fit(_label_moments(train, F.lit(0)).get(0, {}))
+
+
+def backtest(spark: SparkSession, train: DataFrame) -> DataFrame:
+    """Score every month but the first with the model fitted on all rows before it.
 
-    Label-pair moments are combined with the parallel variance formula into the
-    mean and covariance of (features, target); the coefficients solve the
-    centred normal equations through a pseudo-inverse.
+    One pass takes the moments of every month, which are merged month by month into the models; a second
+    scores each row with the model of its month.  Errors are mean absolute differences to the revenue
+    of a day, ``baseline_error`` that of the mean revenue of the rows fitted.
     """
-    groups = _label_moments(train)
-    conditions = sorted({g["weather_condition"] for g in groups})
-    bands = sorted({g["temp_category"] for g in groups})
-    k = len(NUMERIC_FEATURES) + 1
-    d = len(NUMERIC_FEATURES) + len(conditions) + len(bands)
-    n, mean, m2 = 0, np.zeros(d + 1), np.zeros((d + 1, d + 1))
-    for g in groups:
-        ng = g["n"]
-        num_mean = np.array([g[f"m{i}"] for i in range(k)])
-        num_cov = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                num_cov[i, j] = num_cov[j, i] = g[f"c{i}_{j}"] or 0.0
-        gmean = np.zeros(d + 1)
-        gmean[:k - 1] = num_mean[:k - 1]
-        gmean[d] = num_mean[k - 1]
-        gmean[k - 1 + conditions.index(g["weather_condition"])] = 1.0
-        gmean[k - 1 + len(conditions) + bands.index(g["temp_category"])] = 1.0
-        idx = list(range(k - 1)) + [d]
-        gm2 = np.zeros((d + 1, d + 1))
-        gm2[np.ix_(idx, idx)] = num_cov * ng
-        total = n + ng
-        delta = gmean - mean
-        m2 = m2 + gm2 + np.outer(delta, delta) * (n * ng / total)
-        mean = mean + delta * (ng / total)
-        n = total
-    if not n:
-        return RevenueModel(conditions, bands, None, [0.0] * d, 0)
-    cov = m2 / n
-    beta = np.linalg.pinv(cov[:d, :d], rcond=PINV_RCOND, hermitian=True) @ cov[:d, d]
-    intercept = float(mean[d] - mean[:d] @ beta)
-    return RevenueModel(conditions, bands, intercept, [float(b) for b in beta], int(n))
+    month = F.trunc("transaction_date", "month")
+    so_far: dict[tuple[str, str], Moments] = {}
+    models = []
+    for start, groups in sorted(_label_moments(train, month).items()):
+        if so_far:
+            fitted = _fit(so_far)
+            weights = dict(zip(fitted.names, fitted.coefficients, strict=True))
+            models.append((start, fitted.training_rows, fitted.mean_revenue, fitted.intercept, weights))
+        for labels, moments in groups.items():
+            so_far[labels] = so_far[labels] + moments if labels in so_far else moments
+    models = spark.createDataFrame(models, "tested date, training_rows bigint, baseline double, intercept double, "
+                                           "weights map<string,double>")
+
+    def weight(name: Column) -> Column:
+        return F.coalesce(F.try_element_at("weights", name), F.lit(0.0))
+
+    score = F.col("intercept")
+    for feature in NUMERIC_FEATURES:
+        score = score + F.col(feature) * weight(F.lit(feature))
+    for label in ("weather_condition", "temp_category"):
+        score = score + weight(F.concat(F.lit(f"{label}="), label))
+    revenue = F.col("total_revenue")
+    return train.withColumn("tested", month).join(models, "tested").groupBy(F.col("tested").alias("month")).agg(
+        F.max("training_rows").alias("training_rows"), F.count(F.lit(1)).alias("scored_rows"),
+        F.avg(revenue).alias("mean_revenue"),
+        F.avg(F.abs(F.greatest(score, F.lit(0.0)) - revenue)).alias("model_error"),
+        F.avg(F.abs(F.col("baseline") - revenue)).alias("baseline_error"))
 
 
 def r_squared(train: DataFrame, model: RevenueModel) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cafecast.functions.money import MONEY, line_revenue, money_sum, round_half_even
+from cafecast.functions.money import MONEY, line_revenue, mean_money, money_sum, round_half_even
 
 SUMMARY_KEYS = ["transaction_date", "store_location", "temperature_mean", "rain_sum", "temp_category",
                 "weather_condition"]
@@ -30,7 +30,7 @@ def revenue_by_weather(joined: DataFrame) -> DataFrame:
     rev = line_revenue()
     return (joined.groupBy("weather_condition", "temp_category")
             .agg(F.count(F.lit(1)).alias("transactions"), money_sum(rev).alias("revenue"),
-                 _money_round(F.avg(rev)).alias("avg_order_value"))
+                 mean_money(F.sum(rev), F.count(rev)).alias("avg_order_value"))
             .orderBy(F.col("revenue").desc_nulls_last(), "weather_condition", "temp_category"))
 
 
@@ -103,11 +103,11 @@ def mean_revenue_by_label(summary: DataFrame) -> DataFrame:
     """Mean shop-day ``total_revenue`` per condition and, separately, per band (one grouping-sets pass)."""
     means = (summary.groupingSets([["weather_condition"], ["temp_category"]], "weather_condition",
                                   "temp_category")
-             .agg(F.avg("total_revenue").alias("_mean"), F.grouping_id().alias("_gid")))
+             .agg(mean_money(F.sum("total_revenue"), F.count("total_revenue"), half_even=True).alias("_mean"), F.grouping_id().alias("_gid")))
     return means.select(
         F.when(F.col("_gid") == 1, "weather_condition").otherwise("temp_category").alias("label_kind"),
         F.when(F.col("_gid") == 1, F.col("weather_condition")).otherwise(F.col("temp_category")).alias("label"),
-        round_half_even(F.col("_mean"), 2).alias("avg_revenue"),
+        F.col("_mean").cast("double").alias("avg_revenue"),
     ).where(F.col("label").isNotNull())
 
 
@@ -121,6 +121,58 @@ def correlation_report(summary: DataFrame, analysis_date: Column | None = None)
     return corr.unionByName(means).select(stamp.alias("analysis_date"), "metric", "correlation_value")
 
 
+def _pair_terms(metric: str, y: str, x: str) -> Column:
+    """Terms of a correlation that can be merged: size, means, centred sums and ranges of the paired values."""
+    paired_x, paired_y = F.when(F.col(y).isNotNull(), F.col(x)), F.when(F.col(x).isNotNull(), F.col(y).cast("double"))
+    return F.struct(
+        F.lit(metric).alias("metric"), F.regr_count(y, x).alias("n"), F.regr_avgx(y, x).alias("x"),
+        F.regr_avgy(y, x).alias("y"), F.regr_sxx(y, x).alias("xx"), F.regr_syy(y, x).alias("yy"),
+        F.regr_sxy(y, x).alias("xy"), F.min(paired_x).alias("low_x"), F.max(paired_x).alias("high_x"),
+        F.min(paired_y).alias("low_y"), F.max(paired_y).alias("high_y"))
+
+
+def _merged_correlations(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """The correlation over all terms of each key, rounded; null for a constant column or fewer than two rows."""
+    whole = Window.partitionBy(*keys)
+
+    def off(c: str) -> Column:
+        return F.col(c) - F.sum(F.col("n") * F.col(c)).over(whole) / F.nullif(F.sum("n").over(whole), F.lit(0))
+
+    def total(product: str, a: str, b: str) -> Column:
+        return F.sum(F.col(product) + F.col("n") * F.col(a) * F.col(b))
+
+    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    value = F.try_divide(total("xy", "dx", "dy"), F.sqrt(total("xx", "dx", "dx") * total("yy", "dy", "dy")))
+    return terms.withColumns({"dx": off("x"), "dy": off("y")}).groupBy(*keys).agg(
+        F.when(varies, round_half_even(value, 4)).alias("correlation_value"))
+
+
+def correlation_history(summary: DataFrame) -> DataFrame:
+    """The correlation report as of the end of every month with rows, over all rows up to then.
+
+    Rows are summed up once, per month.  A month's terms then count for its own report and every later
+    one, so that only the small monthly table is repeated.
+    """
+    month = F.last_day("transaction_date").alias("month")
+    months = summary.select(F.collect_set(F.last_day("transaction_date"))).scalar()
+
+    def for_reports(monthly: DataFrame) -> DataFrame:
+        later = F.explode(F.filter("months", lambda m: m >= F.col("month"))).alias("analysis_date")
+        return monthly.withColumn("months", months).select(later, *monthly.columns)
+
+    pairs = summary.groupBy(month).agg(F.array(
+        _pair_terms("temperature_vs_revenue", "total_revenue", "temperature_mean"),
+        _pair_terms("rain_vs_revenue", "total_revenue", "rain_sum")).alias("pairs"))
+    labels = (summary.select(month, "total_revenue", F.explode(F.array("weather_condition", "temp_category")).alias("label"))
+              .where(F.col("label").isNotNull()).groupBy("month", "label")
+              .agg(F.sum("total_revenue").alias("total"), F.count("total_revenue").alias("n")))
+    correlations = _merged_correlations(for_reports(pairs.select("month", F.inline("pairs"))), ["analysis_date", "metric"])
+    means = for_reports(labels).groupBy("analysis_date", "label").agg(
+        mean_money(F.sum("total"), F.sum("n"), half_even=True).cast("double").alias("correlation_value"))
+    return correlations.unionByName(means.select(
+        "analysis_date", F.concat(F.lit("avg_revenue_"), "label").alias("metric"), "correlation_value"))
+
+
 def weather_label_counts(features: DataFrame) -> DataFrame:
     counts = (features.groupingSets([["temp_category"], ["weather_condition"]], "temp_category",
                                     "weather_condition")

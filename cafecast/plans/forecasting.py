@@ -59,6 +59,11 @@ def revenue_model_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.r_squared(train, model.fit_revenue_model(train))
 
 
+def revenue_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's and a plain average's revenue are off in each month that neither had seen."""
+    return model.backtest(spark, _training(spark, data_dir))
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted revenue for every stored forecast day, from a model fitted on all history shop-days."""
     fitted = model.fit_revenue_model(_training(spark, data_dir))

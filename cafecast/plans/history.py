@@ -9,6 +9,9 @@ input leaves every table's content unchanged.
 
 from __future__ import annotations
 
+import datetime
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,15 @@ from cafecast.operators.weather_reports import only_store
 from cafecast.session import materialize, run_folder
 from cafecast.sources import tables
 from cafecast.sources.archive import FLAT_COLUMNS, flatten_weather_archive
-from cafecast.sources.files import read_sales_export, write_stage_csv
+from cafecast.sources.files import read_sales_export, read_stage_csv, write_stage_csv
 
 VALIDATED_COLUMNS = ["line_no", *SALE_COLUMNS, "status", "reason"]
+# Columns of the cleaned and rejected CSV outputs.
+STAGE_SCHEMA = ("line_no bigint, transaction_id bigint, transaction_date date, transaction_time string, "
+                "transaction_qty int, store_id bigint, store_location string, product_id bigint, "
+                "unit_price decimal(12,2), product_category string, product_type string, product_detail string")
+
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- lazy plans
@@ -66,12 +75,20 @@ def _counted(judged: DataFrame) -> tuple[DataFrame, Observation]:
                           F.count_if(F.col("status") == "rejected").alias("rejected")), counts
 
 
-def cleanse_sales_export(spark: SparkSession, export: str, accepted: str, rejected: str) -> dict[str, int]:
-    """Judge a pipe-delimited till export and write two CSV folders; returns input, accepted and rejected counts."""
-    judged, counts = _counted(quality.judge_sales(read_sales_export(spark, export), keep=["_seq"], order_col="_seq"))
+def cleanse_sales_export(spark: SparkSession, export: str, accepted: str, rejected: str,
+                         numbered: bool = False) -> dict[str, int]:
+    """Judge a pipe-delimited till export and write two CSV folders; returns input, accepted and rejected counts.
+
+    Lines are in file order, or in that of the ``line_no`` column of a ``numbered`` export, which both
+    outputs then keep.
+    """
+    order = "line_no" if numbered else "_seq"
+    lines = read_sales_export(spark, export, numbered=numbered)
+    judged, counts = _counted(quality.judge_sales(lines, keep=[order], order_col=order))
     judged = materialize(spark, judged, "judged-export")
-    write_stage_csv(judged.where("status = 'accepted'").select(*SALE_COLUMNS), accepted)
-    write_stage_csv(judged.where("status = 'rejected'").select(*SALE_COLUMNS, "reason"), rejected)
+    columns = ["line_no"] * numbered + SALE_COLUMNS
+    write_stage_csv(judged.where("status = 'accepted'").select(*columns), accepted)
+    write_stage_csv(judged.where("status = 'rejected'").select(*columns, "reason"), rejected)
     return counts.get
 
 
@@ -175,6 +192,14 @@ def publish_weather_correlation(spark: SparkSession, root: str, analysis_date: s
                   path_of(root, "weather_correlation_results"), ["analysis_date", "metric"])
 
 
+def publish_correlation_history(spark: SparkSession, root: str, dates: list[str] | None = None) -> None:
+    """Upsert the correlation reports of all month ends, or only of those in ``dates``, from the stored summary."""
+    reports = weather_reports.correlation_history(tables.read_output(spark, path_of(root, "weather_sales_summary")))
+    if dates is not None:
+        reports = reports.where(F.col("analysis_date").isin([datetime.date.fromisoformat(d) for d in dates]))
+    tables.upsert(spark, reports, path_of(root, "weather_correlation_results"), ["analysis_date", "metric"])
+
+
 # Tables the refresh writes, in the order they are reported.
 REFRESH_TABLES = [
     "cleaned_sales", "rejected_sales", "historic_sales", "clean_weather", "rejected_weather",
@@ -228,6 +253,22 @@ def sales_history_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_zone(spark, root, "accepted").unionByName(sales_zone(spark, root, "rejected"))
 
 
+def sales_csv_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleanse the till lines by way of files: the CSV export, then the cleaned and the rejected CSV output.
+
+    The result is both outputs read back, each line with the status of the one it came from.
+    """
+    root = run_folder(spark, "sales-csv")
+    export, accepted, rejected = (f"{root}/{name}" for name in ("export", "cleaned", "rejected"))
+    write_stage_csv(tables.read_table(spark, data_dir, "till_export").select("line_no", *SALE_COLUMNS), export, sep="|")
+    counts = cleanse_sales_export(spark, export, accepted, rejected, numbered=True)
+    log.info("till export: %s", counts)
+    cleaned = read_stage_csv(spark, accepted, STAGE_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
+    failed = read_stage_csv(spark, rejected, f"{STAGE_SCHEMA}, reason string")
+    return (cleaned.withColumn("status", F.lit("accepted"))
+            .unionByName(failed.withColumn("status", F.lit("rejected"))).select(*VALIDATED_COLUMNS))
+
+
 def sales_history_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_table(spark, data_dir, "till_export")
     return quality.clean_sales(raw, keep=["line_no"])
@@ -310,6 +351,15 @@ def weather_correlation_publish(spark: SparkSession, data_dir: str, analysis_dat
     return tables.read_output(spark, path_of(root, "weather_correlation_results"))
 
 
+def weather_correlation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation report as of every month end with sales, each over all history up to then."""
+    root = run_folder(spark, "correlation-history")
+    summary = weather_reports.daily_weather_summary(joined_sales_weather(spark, data_dir))
+    tables.replace(spark, summary, path_of(root, "weather_sales_summary"))
+    publish_correlation_history(spark, root)
+    return tables.read_output(spark, path_of(root, "weather_correlation_results"))
+
+
 def history_batch_refresh(spark: SparkSession, data_dir: str, analysis_date: str | None = None) -> DataFrame:
     """Refresh every history table from the raw inputs; one row per table with its row count.
 

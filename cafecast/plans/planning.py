@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cafecast.operators import demand, quality
-from cafecast.plans.history import validated_till
-from cafecast.plans.live import stored_forecasts
+from cafecast.operators.forecast import accuracy_by_lead
+from cafecast.plans.history import accepted_sales, clean_weather, joined_sales_weather, validated_till
+from cafecast.plans.live import forecast_revision_history, stored_forecasts
 from cafecast.sources import tables
 
 # Default planning window (inclusive).
@@ -52,6 +53,24 @@ def demand_plan_by_hour_product(spark: SparkSession, data_dir: str) -> DataFrame
     return demand.demand_plan(expected_demand(spark, data_dir), factors, product_mix(spark, data_dir))
 
 
+def demand_vs_actual_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected units of the plan beside the units that the tills sold in the planning window."""
+    sales = accepted_sales(spark, data_dir).where(F.col("transaction_date").between(
+        F.lit(DEFAULT_START).cast("date"), F.lit(DEFAULT_END).cast("date")))
+    return demand.plan_against_sales(demand_plan_by_hour_product(spark, data_dir), sales,
+                                     tables.read_table(spark, data_dir, "menu"))
+
+
+def planning_factors_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planner's factors, estimated anew from all past sales and their weather."""
+    return demand.refit_factors(joined_sales_weather(spark, data_dir), tables.read_table(spark, data_dir, "menu"))
+
+
+def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts are off by days ahead, to learn how far ahead a plan can trust them."""
+    return accuracy_by_lead(forecast_revision_history(spark, data_dir), clean_weather(spark, data_dir))
+
+
 def synthetic_sales_expand(spark: SparkSession, data_dir: str, start_id: int = DEFAULT_START_ID,
                            seed: int = DEFAULT_SEED) -> DataFrame:
     factors = tables.read_table(spark, data_dir, "demand_factors")
