@@ -18,7 +18,7 @@ from cafecast.llm.text import NOT_ALPHANUMERIC, Words, find_words, ragged, slice
 from cafecast.session import run_folder
 
 WINDOW = 13
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 BLOCK_CHARS = 8 << 20
 
 

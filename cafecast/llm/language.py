@@ -21,6 +21,7 @@ from cafecast.llm.text import fold_case, gram_counts, slices
 BUCKETS = 4096
 DIMENSIONS = 16
 SAMPLE_ROWS = 4_000
+SLICE_ROWS = 1_000
 LEAST_ROWS = 100
 PRECISION = 0.99
 UNDETERMINED = "und"
@@ -41,7 +42,7 @@ def subwords(texts: pa.Array) -> Iterator[np.ndarray]:
     letters = fold_case()
     letters[:97] = letters[123:128] = 32
     letters[65:91] = np.arange(97, 123)
-    for part in slices(texts):
+    for part in slices(texts, rows=SLICE_ROWS):
         codes = letters[part.data]
         kept = np.ones(len(codes), bool)
         kept[1:] = (codes[1:] != 32) | (codes[:-1] != 32)

@@ -21,12 +21,13 @@ from cafecast.llm.text import SPACES, find_words, gram_counts, slices
 BUCKETS = 1024
 FEATURES = BUCKETS + 34
 SAMPLE_ROWS = 6_000
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 2_000
 THRESHOLD = 0.3
 
 
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
     """Rows of features of texts, a slice at a time: byte pairs, repeated words, symbols and case."""
-    for part in slices(texts):
+    for part in slices(texts, SLICE_BYTES, SLICE_ROWS):
         count = len(part.bounds) - 1
         size = np.maximum(np.diff(part.bounds), 1)[:, None]
         pairs = gram_counts(part.data, part.bounds, 2, BUCKETS)

@@ -1,8 +1,8 @@
 """Vectorised text primitives shared by the operators that run numpy inside Spark tasks.
 
 Texts arrive as Arrow string arrays.  Their UTF-8 bytes are viewed as one numpy array and cut
-into slices of a bounded number of bytes (a longer text is a slice of its own), so memory does
-not depend on how many rows a batch holds.  Nulls count as empty texts.
+into slices of a bounded number of bytes (a longer text is a slice of its own) and, where asked for, of rows, so
+memory does not depend on how many rows a batch holds.  Nulls count as empty texts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+HASHED_BYTES = 1 << 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -37,8 +38,8 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Cut a batch of texts into slices of about ``limit`` bytes."""
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, rows: int | None = None) -> Iterator[Slice]:
+    """Cut a batch of texts into slices of about ``limit`` bytes and at most ``rows`` rows."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
@@ -47,7 +48,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        last = min(last, len(texts))
+        last = min(last, len(texts), first + (rows or len(texts)))
         yield Slice(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
@@ -110,10 +111,18 @@ def find_words(part: Slice, delimiter: np.ndarray) -> Words:
     begin[edges] = inside[edges]
     end[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    up, down = _POWERS[1 << max(21, int(len(data) - 1).bit_length())]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):  # a few words at a time, as sums take many times the memory of the text
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + HASHED_BYTES, "right")))
+        low, high = starts[first], ends[last - 1]
+        up, down = _POWERS[1 << max(HASHED_BYTES.bit_length() - 1, int(high - low - 1).bit_length())]
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.multiply(_LETTER[data[low:high]], up[:high - low], out=sums[1:])
+        np.cumsum(sums[1:], out=sums[1:])
+        begin, end = starts[first:last] - low, ends[first:last] - low
+        hashes[first:last] = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+        first = last
     return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
 
 
