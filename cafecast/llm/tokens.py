@@ -29,7 +29,7 @@ from cafecast.llm.text import Slice, delimiters, slices
 from cafecast.session import materialize, run_folder
 
 KNOWN_WORDS = 3 << 18
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 READ_IDS = 1 << 21
 _VISIBLE = ~delimiters((0x00, 0x20), (0x7F, 0xFF))
 
