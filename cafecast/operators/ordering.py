@@ -4,13 +4,12 @@ A ``row_number()`` over an unpartitioned window would move every row into one
 task.  Instead Spark range-partitions and sorts the rows and writes them once
 as Parquet, one file per sorted partition, in order.  A row's position is then
 the number of rows in the files of earlier partitions plus its index inside
-its own file (``_metadata.row_index``).  Only one count per file reaches the
-driver.
+its own file (``_metadata.row_index``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cafecast.session import run_folder
@@ -28,13 +27,8 @@ def number_in_order(df: DataFrame, order: list[str], name: str = "position") ->
     written = spark.read.parquet(path)
     part = F.regexp_extract(F.col("_metadata.file_name"), _PART_NUMBER, 1).cast("long")
     tagged = written.select("*", part.alias("_part"), F.col("_metadata.row_index").alias("_row"))
-    counts = sorted((r["_part"], r["count"]) for r in tagged.groupBy("_part").count().collect())
-    if not counts:
-        return written.withColumn(name, F.lit(None).cast("bigint"))
-    offsets, before = [], 0
-    for p, n in counts:
-        offsets.append((p, before))
-        before += n
-    lookup = F.create_map(*[x for p, o in offsets for x in (F.lit(p), F.lit(o))])
-    position = F.try_element_at(lookup, F.col("_part")) + F.col("_row") + 1
-    return tagged.withColumn(name, position.cast("bigint")).drop("_part", "_row")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    offsets = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col("_row") + 1
+    return tagged.join(offsets, "_part").select(*df.columns, position.cast("bigint").alias(name))

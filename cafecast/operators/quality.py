@@ -129,17 +129,17 @@ def reused_ids(validated: DataFrame, order_col: str) -> DataFrame:
 
 
 def status_summary(validated: DataFrame, value_name: str, input_name: str = "input") -> DataFrame:
-    """Rows (metric, count): input, accepted and rejected totals, then one row per full reason."""
-    totals = validated.agg(
-        F.count(F.lit(1)).alias(input_name),
-        F.count_if(F.col("status") == "accepted").alias("accepted"),
-        F.count_if(F.col("status") == "rejected").alias("rejected"),
-    )
-    totals = totals.unpivot([], [input_name, "accepted", "rejected"], "metric", value_name)
-    reasons = (validated.where(F.col("status") == "rejected").groupBy("reason").count()
-               .select(F.concat(F.lit("reason:"), F.coalesce("reason", F.lit(""))).alias("metric"),
-                       F.col("count").alias(value_name)))
-    return totals.unionByName(reasons)
+    """Rows (metric, count): input, accepted and rejected totals, and one row per full reason.
+
+    Rows are counted once, per outcome; every total is a sum of those few counts.
+    """
+    outcomes = validated.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n"))
+    reason = F.when(F.col("status") == "rejected", F.concat(F.lit("reason:"), F.coalesce("reason", F.lit(""))))
+    metrics = outcomes.select(F.explode(F.array(F.lit(input_name), "status", reason)).alias("metric"), "n")
+    totals = validated.sparkSession.createDataFrame([(m, 0) for m in (input_name, "accepted", "rejected")],
+                                                    "metric string, n bigint")
+    return (metrics.where(F.col("metric").isNotNull()).unionByName(totals)
+            .groupBy("metric").agg(F.sum("n").alias(value_name)))
 
 
 def null_row_rate(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -124,8 +124,11 @@ def read_historic_sales(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path_of(root, "historic_sales")).drop(SALE_MONTH)
 
 
-def publish_historic_sales(spark: SparkSession, root: str) -> None:
+def publish_historic_sales(spark: SparkSession, root: str, type_groups: DataFrame | None = None) -> None:
+    """Upsert the accepted lines, with the reporting group of their product type if the groups are given."""
     accepted = with_sale_month(sales_zone(spark, root, "accepted").select(*SALE_COLUMNS))
+    if type_groups is not None:
+        accepted = sales_reports.attach_product_groups(accepted, type_groups)
     tables.upsert_partitioned(spark, accepted, path_of(root, "historic_sales"), ["transaction_id"], SALE_MONTH)
 
 
@@ -158,17 +161,12 @@ def publish_sales_weather_joined(spark: SparkSession, root: str) -> None:
     tables.replace(spark, enrich.join_sales_weather(sales, weather), path_of(root, "sales_weather_joined"))
 
 
-def publish_sales_analytics(spark: SparkSession, data_dir: str, root: str) -> None:
-    """Write product groups back to historic_sales and publish the six sales analytics tables.
+def publish_sales_analytics(spark: SparkSession, root: str) -> None:
+    """Publish the six sales analytics tables from historic_sales.
 
     The sales are read once: a shop x day x product-type revenue aggregate is
     written once and all six reports are derived from it.
     """
-    stored = read_historic_sales(spark, root).select(*SALE_COLUMNS)
-    groups = tables.read_table(spark, data_dir, "type_groups")
-    grouped = with_sale_month(sales_reports.attach_product_groups(stored, groups))
-    tables.upsert_partitioned(spark, grouped, path_of(root, "historic_sales"), ["transaction_id"], SALE_MONTH)
-
     sales = read_historic_sales(spark, root)
     facts = materialize(spark, sales_reports.store_day_type_revenue(sales), "sales-facts")
     daily = sales_reports.daily_store_revenue(facts)
@@ -212,11 +210,11 @@ REFRESH_TABLES = [
 def refresh_history(spark: SparkSession, data_dir: str, root: str, analysis_date: str | None = None) -> None:
     """Run the seven history jobs in dependency order, writing every table under ``root``."""
     publish_sales_cleanse(spark, data_dir, root)
-    publish_historic_sales(spark, root)
+    publish_historic_sales(spark, root, tables.read_table(spark, data_dir, "type_groups"))
     publish_weather_cleanse(spark, data_dir, root)
     publish_weather_tables(spark, root)
     publish_sales_weather_joined(spark, root)
-    publish_sales_analytics(spark, data_dir, root)
+    publish_sales_analytics(spark, root)
     publish_weather_correlation(spark, root, analysis_date)
 
 
@@ -338,8 +336,8 @@ def sales_analytics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sales with their product group, after publishing the six sales analytics tables."""
     root = run_folder(spark, "sales-analytics")
     publish_sales_cleanse(spark, data_dir, root)
-    publish_historic_sales(spark, root)
-    publish_sales_analytics(spark, data_dir, root)
+    publish_historic_sales(spark, root, tables.read_table(spark, data_dir, "type_groups"))
+    publish_sales_analytics(spark, root)
     return read_historic_sales(spark, root).select(*SALE_COLUMNS, "product_group")
 
 

@@ -43,7 +43,10 @@ def route_batch(batch: DataFrame, batch_id: int, curated_path: str, rejects_path
     try:
         accepted = validated.where(F.col("status") == "accepted").select(*CURATED_COLUMNS)
         if folder_exists(session, curated_path):
-            earlier = session.read.parquet(curated_path).where(F.col("batch_id") < batch_id)
+            # Ids rise with time, so their range in this batch lets the scan skip most of what is stored.
+            ids = accepted.agg(F.min("transaction_id").alias("low"), F.max("transaction_id").alias("high")).first()
+            earlier = session.read.parquet(curated_path).where(
+                (F.col("batch_id") < batch_id) & F.col("transaction_id").between(F.lit(ids.low), F.lit(ids.high)))
             accepted = accepted.join(earlier.select("transaction_id"), "transaction_id", "left_anti") \
                 .select(*CURATED_COLUMNS)
         write_batch(accepted.withColumn("processed_at", F.current_timestamp()), curated_path, batch_id)
