@@ -80,6 +80,33 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epoc
     return mean, scale, weights
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 5) -> float:
+    """The share of good texts among the unlabelled, from these two samples alone.
+
+    A logistic model learns on one half of each to tell them apart.  Above any score there are at least
+    ``share`` times as many of the unlabelled texts as of the trusted ones, and just as many where no other text
+    comes as high.  So the share is the least such ratio on the other halves, among scores that half the
+    trusted texts reach.
+    """
+    draw = np.random.default_rng(seed)
+    positive, unlabelled = positive[draw.permutation(len(positive))], unlabelled[draw.permutation(len(unlabelled))]
+    x = np.concatenate([positive[::2], unlabelled[::2]])
+    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-2
+    first = np.arange(len(x)) < len(positive[::2])
+    share = np.where(first, 0.5 / first.sum(), 0.5 / (~first).sum()).astype(np.float32)
+    x, weights = ((x - mean) / scale).astype(np.float32), np.zeros(x.shape[1] + 1, np.float32)
+    adam = Adam([weights], 0.01)
+    for _ in range(150):
+        off = (_sigmoid(x @ weights[:-1] + weights[-1]) - first) * share
+        adam.step([np.append(x.T @ off, off.sum()) + 1e-3 * weights])
+    trusted, others = (np.sort((part[1::2] - mean) / scale @ weights[:-1]) for part in (positive, unlabelled))
+    if not len(trusted) or not len(others):
+        return 0.5
+    below = np.arange(len(trusted) // 2 + 1)
+    above = 1 - np.searchsorted(others, trusted[below]) / len(others)
+    return float(min(1.0, (above / (1 - below / len(trusted))).min()))
+
+
 def _score(model: tuple[np.ndarray, np.ndarray, np.ndarray]):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, scale, weights = model
@@ -95,7 +122,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit the score on at most ``sample_rows`` trusted texts (label 1) and as many unlabelled ones.
 
     The share of good texts among the unlabelled is estimated by that among the labelled, which no other
-    use is made of.  Both samples are spread evenly over their rows.  Without trusted texts there is
+    use is made of; where only trusted texts are labelled, by comparing both samples.  Both samples are spread evenly over their rows.  Without trusted texts there is
     nothing to learn from, and every text scores one half.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -112,7 +139,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         -1, FEATURES).astype(np.float32) for x in (True, False))
     if not len(positive) or not len(unlabelled):
         return np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1)
-    return fit_quality(positive, unlabelled, prior)
+    return fit_quality(positive, unlabelled, prior if prior < 1 else estimate_prior(positive, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: tuple, text_col: str = "text") -> DataFrame:

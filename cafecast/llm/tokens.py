@@ -42,16 +42,16 @@ class Encoder:
     broadcast value an encoder lives as long as the Python worker it was sent to, and so serves all its tasks.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
-        self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.definition, self.tokenizer = (definition, special_as_text), Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = special_as_text
         self.forget()
 
     def __reduce__(self):
-        return Encoder, (self.definition,)
+        return Encoder, self.definition
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
@@ -128,15 +128,16 @@ def _write(folder: str, encoder: Broadcast[Encoder], end_id: int, width: int):
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, tokenizer_file: str, folder: str,
                        id_col: str = "doc_id", text_col: str = "text", end_id: int = 0,
-                       order: list[Column] | None = None) -> DataFrame:
+                       order: list[Column] | None = None, special_as_text: bool = False) -> DataFrame:
     """Encode every text, append ``end_id`` to it, and write the ids as shards in ascending ``order``.
 
     ``id_col`` must hold whole numbers or nulls, and by default orders the documents, nulls first.  Rows
     with equal ids are documents of their own; null texts are empty and have the end id alone.  An empty
-    table has no shards.  Returns ``shard, path, n_tokens`` and ``start``, the ids in all shards before.
+    table has no shards.  The name of a special token in a text is that token, unless ``special_as_text``.
+    Returns ``shard, path, n_tokens`` and ``start``, the ids in all shards before.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
-        encoder = Encoder(source.read())
+        encoder = Encoder(source.read(), special_as_text)
     width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     order = order or [F.col(id_col)]
     keys = [f"key{i}" for i in range(len(order))]

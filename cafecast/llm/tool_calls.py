@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import ge, gt, le, lt
 from urllib.parse import unquote
 
@@ -195,7 +195,6 @@ def schema_fault(value, schema: dict | bool) -> str | None:
     return fault and fault[1]
 
 
-@lru_cache(256)
 def _parsed(schema: str):
     """A schema from its JSON, or None if it is broken."""
     try:
@@ -207,16 +206,22 @@ def _parsed(schema: str):
 def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         faults, texts, used = [], [], []
+        schemas = {s: _parsed(s) for s in batch["schema"].unique().to_pylist() if s is not None}
         for arguments, schema in zip(batch["arguments"].to_pylist(), batch["schema"].to_pylist(), strict=True):
             fault = text = None
             needs = []
             try:
                 value = json.loads(arguments or "")
-                text, needs = canonical(value), sorted(set(references(value)))
             except (ValueError, RecursionError):
                 fault = "arguments are not JSON"
             else:
-                fault = "the tool is not known" if schema is None else schema_fault(value, _parsed(schema))
+                try:
+                    text, needs = canonical(value), sorted(set(references(value)))
+                    text.encode()
+                except (ValueError, RecursionError):  # such as 1e400, or half of a surrogate pair
+                    text, needs, fault = None, [], "arguments hold a value that can't be written"
+                else:
+                    fault = "the tool is not known" if schema is None else schema_fault(value, schemas[schema])
             faults.append(fault)
             texts.append(text)
             used.append(needs)

@@ -66,7 +66,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         "host", "path", F.sha2(F.concat("suffix", F.lit(" "), "prefix"), 256).alias("digest"))
     hits = expressions.alias("e").join(
         known.alias("r"), (F.left("e.digest", F.lit(PREFIX_DIGITS)) == F.left("r.digest", F.lit(PREFIX_DIGITS)))
-        & (F.col("e.digest") == F.col("r.digest")) & F.startswith("e.path", "r.rule_path"))
+        # Digests are equally long: written so, comparing them whole confirms a hit and is no second join key.
+        & F.startswith("e.digest", "r.digest") & F.startswith("e.path", "r.rule_path"))
     rule = F.concat("rule_host", "rule_path")
     judged = hits.groupBy("host", "path").agg(
         F.max(F.struct(F.length(rule).alias("length"), rule.alias("rule"), "verdict")).alias("best"))

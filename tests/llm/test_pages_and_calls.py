@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -174,3 +175,20 @@ def test_unknown_constraints_do_not_pass():
     assert "broken" in schema_fault(1, {"$ref": "#"})
     assert "broken" in schema_fault({}, None)
     assert schema_fault(1, {"title": "a", "description": "b", "default": 1}) is None
+
+
+def test_values_that_cannot_be_written_are_faults_of_their_call(spark):
+    # Calls made up for the test: half a surrogate pair and a number beyond the range.
+    calls = [("c", 1, "a", "t", '{"q": "\\ud800"}'), ("c", 2, "b", "t", '{"q": 1e400}'), ("c", 3, "d", "t", '{"q": 1}')]
+    linked = link_tool_calls(spark, spark.createDataFrame(calls, "conv_id string, turn int, call_id string, tool string, arguments string"),
+                             spark.createDataFrame([], "conv_id string, call_id string, result string"),
+                             spark.createDataFrame([("t", "{}")], "tool string, schema string"))
+    faults = {r.call_id: r.fault for r in linked.collect()}
+    assert faults["a"] == faults["b"] == "arguments hold a value that can't be written" and faults["d"] is None
+
+
+def test_rules_meet_urls_by_the_short_prefix_alone(spark):
+    pages = spark.createDataFrame([("http://a.com/",)], "url string")
+    plan = judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, verdict string"))
+    plan = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartsWith(digest" in plan and not re.search(r"\(digest#\d+ = digest#\d+\)", plan)

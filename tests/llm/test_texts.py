@@ -16,8 +16,10 @@ from cafecast.llm.curriculum import in_training_order, mix_sources, rising_sched
 from cafecast.llm.elias_fano import EliasFano
 from cafecast.llm.language import identify_language, train_language
 from cafecast.llm.phrases import PhraseIndex
-from cafecast.llm.quality import score_quality, train_quality
+from cafecast.llm.quality import THRESHOLD, estimate_prior, score_quality, train_quality
+from cafecast.llm.text import SPACES, find_words, slices
 from cafecast.llm.tokens import read_token_shards, write_token_shards
+from cafecast.session import materialize
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -58,8 +60,7 @@ def test_token_shards_hold_the_whole_encoding(spark, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", "a  b   c", " \n x", "don't  stop\n\n 12", "é\u00a0 z\u3000 q \u2009 r", "<|endoftext|> x", "w " * 9000]
+    texts = [None, "", "a  b   c", " \n x", "don't  stop\n\n 12", "é\u00a0 z\u3000 q \u2009 r", "<|endoftext|> x<|endoftext|>y", "w " * 9000]
     rows = [(i - 3, x) for i, x in enumerate(texts)] + [(None, "no id"), (2, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted(read_token_shards(write_token_shards(spark, docs, TOKENIZER, str(tmp_path))).collect(),
@@ -72,6 +73,9 @@ def test_token_shards_hold_the_whole_encoding(spark, tmp_path):
     turned = read_token_shards(write_token_shards(spark, docs, TOKENIZER, str(tmp_path), order=[-F.col("doc_id")]))
     assert {(r.doc_id, r.n_tokens, r.ids_crc32) for r in turned.collect()} == want
     assert read_token_shards(write_token_shards(spark, docs.limit(0), TOKENIZER, str(tmp_path))).count() == 0
+    tokenizer.encode_special_tokens = True
+    as_text = read_token_shards(write_token_shards(spark, docs.where("doc_id = 3"), TOKENIZER, str(tmp_path), special_as_text=True))
+    assert as_text.first().n_tokens == len(tokenizer.encode(texts[6]).ids) + 1
 
 
 def test_mix_meets_targets_in_schedule_order(spark):
@@ -141,3 +145,56 @@ def test_words_are_found_by_bytes():
     assert len(set(words.hashes.tolist())) == 4
     assert [part.data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends, strict=True)] == re.findall(
         r"\S+", " ".join(x or "" for x in texts))
+
+
+def test_quality_can_be_learnt_without_bad_labels(spark):
+    # Made-up texts, a third of them junk; only good ones are labelled.
+    draw = np.random.default_rng(2)
+    words = np.array(["river", "stone", "the", "of", "walks", "green", "under", "cloud", "and", "bread"])
+    docs = spark.createDataFrame([(i, " ".join(draw.choice(words, 40)) if i % 3 else "BUY!! " * int(draw.integers(5, 50)))
+                                  for i in range(900)], "doc_id long, text string")
+    labels = docs.where("doc_id % 3 > 0 and doc_id % 2 = 0").selectExpr("doc_id", "1 as quality")
+    scored = score_quality(docs, train_quality(docs, labels))
+    right = scored.where((F.col("score") >= THRESHOLD) == (F.col("doc.doc_id") % 3 > 0)).count()
+    assert right >= 890
+
+
+def test_the_prior_is_the_share_of_good_texts():
+    draw = np.random.default_rng(4)
+    good, bad = draw.normal(1, 1, (6000, 5)), draw.normal(-3, 1, (1500, 5))
+    assert estimate_prior(good[:2000], np.concatenate([good[2000:], bad])) == pytest.approx(4000 / 5500, abs=0.04)
+
+
+def test_words_of_very_long_texts_hash_like_short_ones():
+    words = ["Ab", "é", "x" * 1_200_000, "ab", "é"]
+    part = next(slices(pa.array([" ".join(words * 2)])))
+    hashes = find_words(part, SPACES).hashes.tolist()
+    assert hashes[:5] == hashes[5:] and hashes[0] == hashes[3] and len(set(hashes)) == 3
+
+
+def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up documents: nulls in every column, copies, a benchmark passage, and a column of another table.
+    passage = " ".join(f"item{i}" for i in range(30))
+    texts = [None, "", passage, "a good text about rivers and stones " * 9, "a good text about rivers and stones " * 9, "short one"]
+    rows = [(i if i != 5 else None, t, None if i == 3 else "en", None if i == 4 else f"s{i % 2}", i) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score int")
+    spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(3, 1), (None, 1), (5, None)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for table in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
+            out = stage(spark, materialize(spark, table, "stage-test"), str(tmp_path))
+            got = out.collect()
+            if name != "token-ID output":
+                assert out.columns == docs.columns and {r.score for r in got} <= set(range(6))
+            if table is docs:
+                kept = sorted(r.score for r in got) if name != "token-ID output" else len(got)
+                if name == "n-gram Jaccard join":
+                    assert kept == [0, 1, 2, 3, 5]
+                elif name == "benchmark decontamination":
+                    assert kept == [0, 1, 3, 4, 5]
+                elif name == "token-ID output":
+                    assert kept == 6
+            else:
+                assert got == []
