@@ -16,9 +16,12 @@ expressions evaluated by Spark.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,9 @@ MODEL_VERSION = "linear_v1"
 # Singular values below this fraction of the largest are treated as zero.
 PINV_RCOND = 1e-10
 
+# Models of single shops are fitted in tasks; this module travels with them, so executors needn't have it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def training_set(joined: DataFrame) -> DataFrame:
     """One row per shop-day with weather: true revenue (price times quantity) and calendar features."""
@@ -112,6 +118,19 @@ class Moments:
                        self.products + other.products + np.outer(delta, delta) * (self.n * other.n / n))
 
 
+def _moments_per_label(train: DataFrame, *by: Column) -> DataFrame:
+    """Size, means and covariances of the numeric features and the target per ``by`` and label pair."""
+    cols = [F.col(c).cast("double") for c in [*NUMERIC_FEATURES, "total_revenue"]]
+    present = F.col("weather_condition").isNotNull() & F.col("temp_category").isNotNull()
+    return train.where(present).groupBy(*by, "weather_condition", "temp_category").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*map(F.avg, cols)).alias("mean"),
+        F.array(*[F.covar_pop(a, b) for a in cols for b in cols]).alias("cov"))
+
+
+def _moments(n: int, mean: list[float], cov: list[float]) -> Moments:
+    return Moments(n, np.array(mean), np.array(cov).reshape(len(mean), len(mean)) * n)
+
+
 def _label_moments(train: DataFrame, by: Column) -> dict:
     """Moments per value of ``by`` and (condition, band) pair.
 
@@ -119,16 +138,10 @@ def _label_moments(train: DataFrame, by: Column) -> dict:
     determine the full feature covariance.  The driver gets one row per value of ``by`` and
     label pair present, bounded by the calendar and the label vocabulary.
     """
-    cols = [F.col(c).cast("double") for c in [*NUMERIC_FEATURES, "total_revenue"]]
-    aggs = [F.count(F.lit(1)).alias("n"), F.array(*map(F.avg, cols)).alias("mean"),
-            F.array(*[F.covar_pop(a, b) for a in cols for b in cols]).alias("cov")]
-    present = F.col("weather_condition").isNotNull() & F.col("temp_category").isNotNull()
-    rows = train.where(present).groupBy(by.alias("by"), "weather_condition", "temp_category").agg(*aggs).collect()
+    rows = _moments_per_label(train, by.alias("by")).collect()
     found: dict = {}
     for r in sorted(rows, key=lambda r: (r["by"], r["weather_condition"], r["temp_category"])):
-        products = np.array(r["cov"]).reshape(len(cols), len(cols)) * r["n"]
-        found.setdefault(r["by"], {})[r["weather_condition"], r["temp_category"]] = Moments(
-            r["n"], np.array(r["mean"]), products)
+        found.setdefault(r["by"], {})[r["weather_condition"], r["temp_category"]] = _moments(r["n"], r["mean"], r["cov"])
     return found
 
 
@@ -194,6 +207,35 @@ def backtest(spark: SparkSession, train: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("baseline") - revenue)).alias("baseline_error"))
 
 
+def _expected_by_month(months: pd.DataFrame) -> pd.DataFrame:
+    """Fit one shop's model on its monthly moments; a month's fitted values add up to its size times their mean."""
+    months = months.sort_values(["month", "weather_condition", "temp_category"])
+    groups: dict[tuple[str, str], Moments] = {}
+    for r in months.itertuples():
+        labels, moments = (r.weather_condition, r.temp_category), _moments(r.n, r.mean, r.cov)
+        groups[labels] = groups[labels] + moments if labels in groups else moments
+    fitted = _fit(groups)
+    numeric, labelled = np.split(np.array(fitted.coefficients), [len(NUMERIC_FEATURES)])
+    conditions = dict(zip(fitted.conditions, labelled))
+    bands = dict(zip(fitted.bands, labelled[len(conditions):]))
+    expected = [r.n * (fitted.intercept + r.mean[:-1] @ numeric + conditions[r.weather_condition] + bands[r.temp_category])
+                for r in months.itertuples()]
+    sums = months.assign(days=months["n"], revenue=[r.n * r.mean[-1] for r in months.itertuples()], expected_revenue=expected)
+    return sums.groupby(["store_location", "month"], as_index=False)[["days", "revenue", "expected_revenue"]].sum()
+
+
+def weather_adjusted_trend(train: DataFrame) -> DataFrame:
+    """Revenue of each shop and month beside what the shop's own model expects under the same conditions.
+
+    Each shop's model is fitted on all its rows, so over all months both add up to the same.  Spark sums
+    the rows up per shop, month and label pair; a task fits a shop from these sums, whose number is bounded by
+    the calendar and the labels, not by rows.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    return _moments_per_label(train, F.col("store_location"), month).groupBy("store_location").applyInPandas(
+        _expected_by_month, "store_location string, month date, days bigint, revenue double, expected_revenue double")
+
+
 def r_squared(train: DataFrame, model: RevenueModel) -> DataFrame:
     """Training rows and R-squared of the fitted values (null when total_revenue is constant).
 

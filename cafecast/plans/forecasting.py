@@ -64,6 +64,11 @@ def revenue_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.backtest(spark, _training(spark, data_dir))
 
 
+def weather_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of each shop beside what it usually earns under the same weather."""
+    return model.weather_adjusted_trend(training_set(spark, data_dir))
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted revenue for every stored forecast day, from a model fitted on all history shop-days."""
     fitted = model.fit_revenue_model(_training(spark, data_dir))
