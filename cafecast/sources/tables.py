@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cafecast.session import run_folder
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
@@ -105,24 +103,24 @@ def upsert_partitioned(spark: SparkSession, df: DataFrame, path: str, keys: list
 
     Touched partitions are those of the new rows and those still holding a
     stored row whose key is being replaced (a row may move between
-    partitions).  Their merged content is staged first, then swapped in with
-    dynamic partition overwrite, so untouched partitions are never read or
-    written; a partition whose last row has moved away is overwritten with no
-    rows.  ``df`` holds at most one row per key and no null partition value.
+    partitions).  Dynamic partition overwrite stages their merged content and
+    swaps it in when all of it is written, so each is written once, and
+    untouched partitions are never read whole nor written; a partition whose last row has
+    moved away is overwritten with no rows.  ``df`` holds at most one row per key and no null
+    partition value.
     """
     if not _exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
         return
     stored = spark.read.parquet(path)
     new_keys = df.select(*keys)
-    holding = stored.join(new_keys, keys, "left_semi").select(partition_by)
-    touched = [r[0] for r in df.select(partition_by).union(holding).distinct().collect()]
-    kept = stored.where(F.col(partition_by).isin(touched)).join(new_keys, keys, "left_anti")
+    replaced = dict(stored.join(new_keys, keys, "left_semi").groupBy(partition_by).count().collect())
+    filled = {r[0] for r in df.select(partition_by).distinct().collect()}
+    emptied = [value for value in replaced.keys() - filled
+               if row_count(stored.where(F.col(partition_by) == F.lit(value))) == replaced[value]]
+    kept = stored.where(F.col(partition_by).isin([*replaced.keys() | filled])).join(new_keys, keys, "left_anti")
     merged = kept.select(*stored.columns).unionByName(df, allowMissingColumns=True)
-    staged = f"{run_folder(spark, 'upsert-staging')}/data"
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
-    left = {r[0] for r in spark.read.parquet(staged).select(partition_by).distinct().collect()}
-    for value in set(touched) - left:
+    for value in emptied:
         merged.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
