@@ -23,6 +23,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "product_detail" not in plan and "product_category" not in plan
 
 
+def test_sales_are_parsed_before_they_meet_every_location(spark, small_dir):
+    plan = _plan(reports.sales_weather_by_date_only(spark, small_dir))
+    assert "REPARTITION_BY_NUM" in plan  # parsed rows are handed over, not the expressions that parse them
+
+
 def test_repeat_rule_uses_a_hash_aggregate(spark, small_dir):
     plan = _plan(history.duplicate_flags(spark, small_dir))
     assert "SortAggregate" not in plan
