@@ -45,8 +45,10 @@ def clean_sales(raw: DataFrame, keep: list[str | Column] | None = None) -> DataF
 
 def judge_sales(raw: DataFrame, keep: list[str], order_col: str = "line_no") -> DataFrame:
     """Clean and validate raw sale text; prices are judged as written, before they are rounded to cents."""
-    written = parse_price("unit_price", 38, 18).alias("_written_price")
-    return validate_sales(clean_sales(raw, keep=[*keep, written]), order_col)
+    price = parse_price("unit_price", 38, 18)
+    # The rules only ask on which side of their limits a price lies, so a small number stands for it.
+    side = F.when(price < 0, -1).when(price > 100, 101).when(price.isNotNull(), 0).alias("_written_price")
+    return validate_sales(clean_sales(raw, keep=[*keep, side]), order_col)
 
 
 def retidy_sales(clean: DataFrame) -> DataFrame:

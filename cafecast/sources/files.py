@@ -44,8 +44,13 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType | str, s
 
 
 def write_stage_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Overwrite a stage folder with CSV parts, header included."""
-    df.write.mode("overwrite").options(**_CSV, sep=sep, quoteAll="true", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    """Overwrite a stage folder with CSV parts, header included.
+
+    Fields are quoted where they need it; all of them are if a line may be blank or begin with text, which
+    a reader could take for no line or for a comment.
+    """
+    plain = len(df.columns) > 1 and isinstance(df.schema[0].dataType, T.NumericType)
+    df.write.mode("overwrite").options(**_CSV, sep=sep, quoteAll=str(not plain).lower(), maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

@@ -36,6 +36,19 @@ def test_stage_csv_round_trip(spark, tmp_path):
     assert df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()
 
 
+def test_numbered_stage_csv_quotes_only_where_needed(spark, tmp_path):
+    # Made-up texts for the test, each hard on a CSV file in its own way.
+    texts = ["Oat Latte", " padded\t", "a,b|c", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\rcr", "\r\n", "\r", "\x00nul",
+             "#no comment", "\u2028", "\ufeffbom", "é😀", "'", "\\", "\x1f", " ", "\n", "tail\\\"", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "line_no long, text string").select("*", F.col("text").alias("last"))
+    for sep in ",|":
+        out = tmp_path / f"stage{ord(sep)}"
+        write_stage_csv(df, str(out), sep)
+        back = read_stage_csv(spark, str(out), "line_no long, text string, last string", sep).orderBy("line_no").collect()
+        assert [(r.text, r.last) for r in back] == [(x, x) for x in texts]
+        assert any(f"0{sep}Oat Latte{sep}Oat Latte\n" in f.read_text(encoding="utf-8") for f in out.glob("*.csv"))
+
+
 def test_json_messages_round_trip(spark, tmp_path):
     # Made-up sale rows for the test, one with nulls and characters that need escaping.
     df = spark.createDataFrame([(1, "Fisher'S Row", 3.4, True), (2, None, None, False),
