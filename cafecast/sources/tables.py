@@ -98,12 +98,19 @@ def row_count(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
 
 
+def _kept_rows(stored: DataFrame, new_keys: DataFrame, keys: list[str], partition_by: str, values: list) -> DataFrame:
+    """Stored rows of the partitions ``values`` whose key is not among the new ones."""
+    if not values:
+        return stored.limit(0)
+    return stored.where(F.col(partition_by).isin(values)).join(new_keys, keys, "left_anti")
+
+
 def upsert_partitioned(spark: SparkSession, df: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
     """Upsert into a table partitioned by ``partition_by``, rewriting only the partitions it touches.
 
     Touched partitions are those of the new rows and those still holding a
     stored row whose key is being replaced (a row may move between
-    partitions).  Dynamic partition overwrite stages their merged content and
+    partitions).  A partition whose stored rows are all replaced is not read again.  Dynamic partition overwrite stages their merged content and
     swaps it in when all of it is written, so each is written once, and
     untouched partitions are never read whole nor written; a partition whose last row has
     moved away is overwritten with no rows.  ``df`` holds at most one row per key and no null
@@ -116,9 +123,10 @@ def upsert_partitioned(spark: SparkSession, df: DataFrame, path: str, keys: list
     new_keys = df.select(*keys)
     replaced = dict(stored.join(new_keys, keys, "left_semi").groupBy(partition_by).count().collect())
     filled = {r[0] for r in df.select(partition_by).distinct().collect()}
-    emptied = [value for value in replaced.keys() - filled
-               if row_count(stored.where(F.col(partition_by) == F.lit(value))) == replaced[value]]
-    kept = stored.where(F.col(partition_by).isin([*replaced.keys() | filled])).join(new_keys, keys, "left_anti")
+    held = dict(stored.groupBy(partition_by).count().collect())
+    emptied = [value for value in replaced.keys() - filled if held[value] == replaced[value]]
+    kept = _kept_rows(stored, new_keys, keys, partition_by,
+                      [value for value in replaced.keys() | filled if held.get(value, 0) > replaced.get(value, 0)])
     merged = kept.select(*stored.columns).unionByName(df, allowMissingColumns=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
