@@ -306,13 +306,19 @@ def inject_faults(text_sales: DataFrame, seed: int = 42, rate: float = 0.05,
 
     The duplicate fault copies the id of the previous row of the same shop-day.
     Rows that their fault leaves as they were (the first of a shop-day, a field
-    that was null before) have none.
+    that was null before) have none.  Only rows that get this fault travel whole to find that id, all others
+    with their keys alone; ``text_sales`` is read three times and best comes from a table.
     """
     u_row = uniform(seed, order_col, F.lit("row"))
     kind = F.floor(uniform(seed, order_col, F.lit("kind")) * len(FAULT_KINDS)).cast("int")
     fault = F.when(u_row < rate, F.element_at(F.array(*[F.lit(k) for k in FAULT_KINDS]), kind + 1))
-    marked = _with_previous_id(text_sales, order_col).withColumn("fault", fault)
     f = F.col("fault")
+    marked = text_sales.withColumn("fault", fault)
+    copies = F.coalesce(f == "duplicate_id", F.lit(False))
+    ids = marked.select("store_id", "transaction_date", order_col, "transaction_id",
+                        F.when(copies, F.struct(*marked.columns)).alias("_row"))
+    copying = _with_previous_id(ids, order_col).where(F.col("_row").isNotNull()).select("_row.*", "_previous_id")
+    marked = marked.where(~copies).withColumn("_previous_id", F.lit(None).cast("string")).unionByName(copying)
     price_draw = F.format_string("%.2f", F.lit(150.0) + uniform(seed, order_col, F.lit("price")) * 849.99)
 
     def negate(c: str) -> Column:

@@ -9,6 +9,7 @@ from cafecast.operators import demand, quality
 from cafecast.operators.forecast import accuracy_by_lead
 from cafecast.plans.history import accepted_sales, clean_weather, joined_sales_weather, validated_till
 from cafecast.plans.live import forecast_revision_history, stored_forecasts
+from cafecast.session import materialize
 from cafecast.sources import tables
 
 # Default planning window (inclusive).
@@ -81,7 +82,7 @@ def synthetic_sales_expand(spark: SparkSession, data_dir: str, start_id: int = D
 
 def _accepted_text(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = validated_till(spark, data_dir).where(F.col("status") == "accepted")
-    return demand.sales_as_text(accepted)
+    return materialize(spark, demand.sales_as_text(accepted), "sales-text")
 
 
 def inject_faults(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cafecast.plans import history, reports
+from cafecast.plans import history, planning, reports
 from cafecast.sources import tables
 
 QUERIES = [reports.revenue_per_day_by_weather, reports.daily_store_revenue, reports.top_products_by_month,
@@ -34,6 +34,10 @@ def test_repeat_rule_uses_a_hash_aggregate(spark, small_dir):
     assert "SortAggregate" not in plan
 
 
+def test_only_rows_that_copy_an_id_travel_whole(spark, small_dir):
+    assert "Union" in _plan(planning.inject_faults(spark, small_dir))
+
+
 def test_partitions_replaced_whole_are_not_read(spark, tmp_path, monkeypatch):
     table, kept = str(tmp_path / "table"), []
     rows = spark.range(20).selectExpr("id", "id % 2 as part")
