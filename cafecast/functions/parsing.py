@@ -1,8 +1,7 @@
 """Parsing of exported text into typed values; anything unparseable becomes null.
 
-All parsers are plain Spark expressions (``try_cast``, ``try_to_date``, regular
-expressions), so they stay inside whole-stage code generation and never raise
-under ANSI mode.
+All parsers are plain Spark expressions (``try_cast``, regular expressions), so they stay
+inside whole-stage code generation and never raise under ANSI mode.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ _WIDE = "decimal(38,18)"
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+_TIME_TEXT = r"^(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 _PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
 
@@ -48,13 +47,13 @@ def parse_price(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
 def parse_date(c: Column | str) -> Column:
     """``yyyy-M-d`` text (one- or two-digit month and day) to DATE; impossible dates are null."""
     c = _col(c)
-    return F.when(c.rlike(_DATE_TEXT), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(_DATE_TEXT), c.try_cast("date"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """Strict ``yyyy-MM-dd`` text to DATE; anything else is null."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE_TEXT), c.try_cast("date"))
 
 
 def parse_time(c: Column | str) -> Column:
@@ -62,10 +61,7 @@ def parse_time(c: Column | str) -> Column:
 
     Hours must be 0-23 and minutes and seconds 0-59, so ``24:00:00``,
     ``23:59:60`` and ``07:15`` are null.  One regular expression checks the
-    shape; the parts are then taken with a plain split on ``:``.
+    text, another puts a zero before each single digit.
     """
     c = _col(c)
-    parts = F.split(c, ":")
-    h, m, s = (parts.getItem(i).try_cast("int") for i in range(3))
-    ok = c.rlike(_TIME_TEXT) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
+    return F.when(c.rlike(_TIME_TEXT), F.regexp_replace(c, r"\b[0-9]\b", "0$0"))

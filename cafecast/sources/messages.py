@@ -25,37 +25,39 @@ SALE_FIELDS = ["transaction_id", "transaction_date", "transaction_time", "transa
                "product_detail"]
 
 # A JSON number token, including the non-standard NaN and Infinity, up to the end of its value.
-_NUMBER = r"(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)(?=\s*(?:[,}\]]|\z))"
-# Stand-ins for escaped backslashes and quotes: characters that JSON text can't hold unescaped.
-_BACKSLASH, _QUOTE = "\x01", "\x02"
+_NUMBER = (r'(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity)'
+           r'(?=\s*(?:[,}\]"]|\z))')
+# Whatever stands before the next number: whole strings, and characters that start no number.
+_BEFORE_NUMBER = rf'(?:[^"0-9NI-]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"|(?!{_NUMBER})[^"])*+'
+# Text in braces without control characters that JSON can't hold, though the parser may pass over them.
+_BRACED = r"^\s*\{[^\x01\x02]*\}\s*\z"
 
 
-def parse_object(payload: Column, fields: list[str], text: Column | None = None) -> Column:
-    """Struct of the payload's top-level fields as text; null when it is not one complete JSON object.
+def parse_objects(feed: DataFrame, fields: list[str], text: Column | None = None) -> DataFrame:
+    """``message_id`` and ``obj``: the payload's top-level fields as text, null when it is not one complete JSON object.
 
     The parser stops at the end of a value, so the payload is parsed as the first of two elements of a
     list.  The second holds the payload's hash, which only arrives if the payload was a single value.
-    ``text`` is the JSON text to parse, if it is a rewritten form of the payload.
+    ``text`` is the JSON text to parse, if it is a rewritten form of the payload.  Exploding a list of one
+    parses each payload once, however often its fields are used or filtered on.
     """
+    payload = F.col("payload")
     text = payload if text is None else text
     end = F.xxhash64(payload).cast("string")
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, "_end"]]))
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), end, F.lit('"}]')), schema,
                          {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
-    whole = payload.rlike(r"^\s*\{[^\x01\x02]*\}\s*\z") & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["_end"] == end)
-    return F.when(whole, F.get(parsed, F.lit(0)))
 
+    def whole(values: Column) -> Column:
+        complete = payload.rlike(_BRACED) & (F.size(values) == 2) & (F.get(values, F.lit(1))["_end"] == end)
+        return F.when(complete, F.get(values, F.lit(0)))
 
-def quote_numbers(payload: Column) -> Column:
-    """The payload with every number written as a string, which keeps its literal (``4.80``, ``200001.0``).
+    return feed.select("message_id", F.explode(F.transform(F.array(parsed), whole)).alias("obj"))
 
-    Escaped quotes are set aside, so that each second part between quotes is text outside strings.
-    """
-    masked = F.replace(F.replace(payload, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
-    parts = F.transform(F.split(masked, '"'), lambda part, i: F.when(
-        i % 2 == 0, F.regexp_replace(part, _NUMBER, '"$0"')).otherwise(part))
-    quoted = F.array_join(parts, '"')
-    return F.replace(F.replace(quoted, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+
+def quote_numbers(payload: Column) -> Column:
+    """The payload with every number outside strings written as a string, which keeps its literal (``4.80``)."""
+    return F.regexp_replace(payload, rf"\G({_BEFORE_NUMBER})({_NUMBER})", '$1"$2"')
 
 
 def _double(c: Column) -> Column:
@@ -65,10 +67,10 @@ def _double(c: Column) -> Column:
 
 def decode_forecasts(feed: DataFrame) -> DataFrame:
     """One typed row per forecast message, with ``is_valid`` false for undecodable payloads."""
-    obj = parse_object(F.col("payload"), FORECAST_FIELDS)
+    obj = F.col("obj")
     code = obj["weather_code"].try_cast("decimal(38,18)")
     fetched = F.concat(obj["fetched_at"], F.lit("Z")).try_cast("timestamp")
-    return feed.select(
+    return parse_objects(feed, FORECAST_FIELDS).select(
         "message_id",
         obj.isNotNull().alias("is_valid"),
         obj["store_location"].alias("store_location"),
@@ -86,17 +88,12 @@ def decode_sales(feed: DataFrame) -> DataFrame:
 
     Messages that are not one complete JSON object are dropped.
     """
-    payload = F.col("payload")
-    obj = F.col("_obj")
+    obj = F.col("obj")
     synthetic = obj["is_synthetic"]
-    whole = parse_object(payload, [*SALE_FIELDS, "is_synthetic"], quote_numbers(payload))
-    return (
-        feed.select("message_id", whole.alias("_obj"))
-        .where(F.col("_obj").isNotNull())
-        .select(
-            "message_id",
-            parse_long(obj["transaction_id"]).alias("transaction_id"),
-            *[obj[f].alias(f) for f in SALE_FIELDS if f != "transaction_id"],
-            F.when(synthetic.isin("true", "false"), synthetic == "true").alias("is_synthetic"),
-        )
+    messages = parse_objects(feed, [*SALE_FIELDS, "is_synthetic"], quote_numbers(F.col("payload")))
+    return messages.where(obj.isNotNull()).select(
+        "message_id",
+        parse_long(obj["transaction_id"]).alias("transaction_id"),
+        *[obj[f].alias(f) for f in SALE_FIELDS if f != "transaction_id"],
+        F.when(synthetic.isin("true", "false"), synthetic == "true").alias("is_synthetic"),
     )

@@ -173,3 +173,10 @@ def test_every_message_holds_its_sale(spark, small_dir):
         assert fields.pop("is_synthetic") is False
         assert {k: str(v) for k, v in fields.items()} == {c: str(float(sale[c])) if c == "unit_price" else str(sale[c])
                                                           for c in SALE_COLUMNS}
+
+
+def test_each_payload_is_parsed_once(spark, capsys):
+    feed = spark.createDataFrame([(1, "{}")], "message_id long, payload string")
+    for decode in (decode_sales, decode_forecasts):
+        decode(feed).explain()
+        assert capsys.readouterr().out.count("from_json(") == 1
