@@ -97,6 +97,33 @@ def test_mix_meets_targets_in_schedule_order(spark):
     assert mix_sources(empty, rising_schedule(empty), "words").count() == 0
 
 
+def test_mix_goes_from_easy_to_hard_at_scheduled_weights(spark):
+    rows = [(s, i, 10 + i * 7 % 400, i % 5) for s in "abc" for i in range(1200)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, words long, level int")
+    schedule = spark.createDataFrame([("a", 3.0, 1.0), ("b", 1.0, 1.0), ("c", 0.0, 6.0)],
+                                     "source string, start_weight double, end_weight double")
+    for grade_col, difficulty in ((None, "words"), ("level", "level")):
+        mixed = mix_sources(docs, schedule, "words", grade_col=grade_col)
+        uses = mixed.select("doc.*", F.posexplode("positions").alias("use", "position")).toPandas().sort_values("position")
+        for _, one in uses.groupby(["source", "use"]):
+            assert one[difficulty].rank().corr(one.position.rank()) > 0.95
+        done = (uses.words.cumsum() - uses.words) / uses.words.sum()
+        assert (done - uses.position).abs().max() < 0.02
+        first, last = (x.groupby("source").words.sum() / x.words.sum() for x in (uses[done < 0.1], uses[done > 0.9]))
+        assert first["a"] > 0.6 > 0.2 > first.get("c", 0)
+        assert last["c"] > 0.65 > 0.2 > last["a"]
+
+
+def test_mix_meets_targets_of_small_sources(spark):
+    rows = [(f"s{i % 12:02}", i, 3000 if i % 7 == 0 else 40 + i * 37 % 500) for i in range(12 * 40)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, words long")
+    mixed = mix_sources(docs, rising_schedule(docs), "words")
+    assert mixed.where("taken > 3 * size or taken != size * size(positions)").count() == 0
+    sums = mixed.groupBy("doc.source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert len(sums) == 12
+    assert all(abs(r.taken - r.target) < 0.02 * r.target for r in sums)
+
+
 def test_quality_separates_junk(spark):
     draw = np.random.default_rng(1)
     words = np.array(["river", "stone", "the", "of", "walks", "green", "under", "cloud", "and", "bread"])
