@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,15 +57,48 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
+def _training_rows(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The half-precision features of the trusted and of the other texts, each in ascending order of their bytes."""
+    table = rows.toArrow()
+    order = pc.sort_indices(table, [("trusted", "ascending"), ("features", "ascending")]).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    found = np.empty((len(order), FEATURES), "<f2")
+    first = 0
+    for chunk in table["features"].chunks:
+        found[place[first:first + len(chunk)]] = np.frombuffer(b"".join(chunk.to_pylist()), "<f2").reshape(-1, FEATURES)
+        first += len(chunk)
+    others = len(order) - (pc.sum(table["trusted"]).as_py() or 0)
+    return found[others:], found[:others]
+
+
+def _mean_and_scale(rows: np.ndarray, columns: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Of each column; only ``columns`` of them are held in single precision at a time."""
+    blocks = (rows[:, i:i + columns].astype(np.float32) for i in range(0, rows.shape[1], columns))
+    means, scales = zip(*((x.mean(axis=0), x.std(axis=0) + 1e-2) for x in blocks), strict=True)
+    return np.concatenate(means), np.concatenate(scales)
+
+
+def _scaled(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Scaled features in single precision and a last column of ones, without copies on the way."""
+    out = np.ones((len(rows), rows.shape[1] + 1), np.float32)
+    out[:, :-1] = rows
+    out[:, :-1] -= mean
+    out[:, :-1] /= scale
+    return out
+
+
 def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epochs: int = 60,
                 rate: float = 0.02, seed: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimise the non-negative unbiased risk with the logistic loss; ``prior`` is the share of good texts
-    among the unlabelled.  Returns the mean and scale of the features and the weights, the bias last."""
+    among the unlabelled.  Returns the mean and scale of the features and the weights, the bias last.
+
+    Each epoch shuffles row numbers, not rows, so the driver holds one scaled copy of the samples."""
     draw = np.random.default_rng(seed)
-    mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-2
-    good, mixed = ((np.concatenate([(x - mean) / scale, np.ones((len(x), 1))], axis=1)).astype(np.float32)
-                   for x in (positive, unlabelled))
-    weights = np.zeros(good.shape[1], np.float32)
+    mean, scale = _mean_and_scale(unlabelled)
+    positives, others = (_scaled(x, mean, scale) for x in (positive, unlabelled))
+    good, mixed = np.arange(len(positive)), np.arange(len(unlabelled))
+    weights = np.zeros(len(mean) + 1, np.float32)
     adam = Adam([weights], rate)
     for _ in range(epochs):
         good, mixed = good[draw.permutation(len(good))], mixed[draw.permutation(len(mixed))]
@@ -72,6 +106,7 @@ def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, prior: float, epoc
         for p, u in zip(np.array_split(good, parts), np.array_split(mixed, parts), strict=True):
             if not len(p) or not len(u):
                 continue
+            p, u = positives[p], others[u]
             at_p, at_u = p @ weights, u @ weights
             rest = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
             as_positive = -prior * (p.T @ _sigmoid(-at_p)) / len(p)
@@ -89,17 +124,20 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 5)
     trusted texts reach.
     """
     draw = np.random.default_rng(seed)
-    positive, unlabelled = positive[draw.permutation(len(positive))], unlabelled[draw.permutation(len(unlabelled))]
-    x = np.concatenate([positive[::2], unlabelled[::2]])
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-2
-    first = np.arange(len(x)) < len(positive[::2])
+    good, mixed = draw.permutation(len(positive)), draw.permutation(len(unlabelled))
+    x = np.concatenate([positive[good[::2]], unlabelled[mixed[::2]]])
+    mean, scale = _mean_and_scale(x)
+    first = np.arange(len(x)) < len(good[::2])
     share = np.where(first, 0.5 / first.sum(), 0.5 / (~first).sum()).astype(np.float32)
-    x, weights = ((x - mean) / scale).astype(np.float32), np.zeros(x.shape[1] + 1, np.float32)
+    x, weights = x.astype(np.float32), np.zeros(x.shape[1] + 1, np.float32)
+    x -= mean
+    x /= scale
     adam = Adam([weights], 0.01)
     for _ in range(150):
         off = (_sigmoid(x @ weights[:-1] + weights[-1]) - first) * share
         adam.step([np.append(x.T @ off, off.sum()) + 1e-3 * weights])
-    trusted, others = (np.sort((part[1::2] - mean) / scale @ weights[:-1]) for part in (positive, unlabelled))
+    trusted, others = (np.sort((part[rows[1::2]] - mean) / scale @ weights[:-1])
+                       for part, rows in ((positive, good), (unlabelled, mixed)))
     if not len(trusted) or not len(others):
         return 0.5
     below = np.arange(len(trusted) // 2 + 1)
@@ -133,10 +171,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     trusted = hash_sample(known.where("label = 1"), ["id"], sample_rows).select("id")
     sample = texts.join(trusted, "id").select("text", F.lit(True).alias("trusted")).unionByName(
         hash_sample(texts, ["id"], sample_rows).select("text", F.lit(False).alias("trusted")))
-    rows = sample.repartition(16).mapInArrow(_feature_rows, "trusted boolean, features binary").toPandas()
-    rows = rows.sort_values(["trusted", "features"])
-    positive, unlabelled = (np.frombuffer(b"".join(rows.features[rows.trusted == x]), "<f2").reshape(
-        -1, FEATURES).astype(np.float32) for x in (True, False))
+    positive, unlabelled = _training_rows(
+        sample.repartition(16).mapInArrow(_feature_rows, "trusted boolean, features binary"))
     if not len(positive) or not len(unlabelled):
         return np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1)
     return fit_quality(positive, unlabelled, prior if prior < 1 else estimate_prior(positive, unlabelled))

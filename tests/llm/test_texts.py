@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from cafecast.llm.curriculum import in_training_order, mix_sources, rising_sched
 from cafecast.llm.elias_fano import EliasFano
 from cafecast.llm.language import identify_language, train_language
 from cafecast.llm.phrases import PhraseIndex
-from cafecast.llm.quality import THRESHOLD, estimate_prior, score_quality, train_quality
+from cafecast.llm.quality import THRESHOLD, estimate_prior, fit_quality, score_quality, train_quality
 from cafecast.llm.text import SPACES, find_words, slices
 from cafecast.llm.tokens import read_token_shards, write_token_shards
 from cafecast.session import materialize
@@ -192,6 +193,18 @@ def test_the_prior_is_the_share_of_good_texts():
     assert estimate_prior(good[:2000], np.concatenate([good[2000:], bad])) == pytest.approx(4000 / 5500, abs=0.04)
 
 
+def test_fitting_holds_one_scaled_copy_of_the_samples():
+    draw = np.random.default_rng(6)
+    good, mixed = (draw.normal(x, 1, (4000, 500)).astype("<f2") for x in (1, 0))
+    tracemalloc.start()
+    try:
+        fit_quality(good, mixed, 0.5, epochs=2)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 1.25 * 4 * (good.size + mixed.size)
+
+
 def test_words_of_very_long_texts_hash_like_short_ones():
     words = ["Ab", "é", "x" * 1_200_000, "ab", "é"]
     part = next(slices(pa.array([" ".join(words * 2)])))
