@@ -54,7 +54,7 @@ class Encoder:
         return Encoder, self.definition
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())  # Arrow holds them in a fraction of a dict's memory
         self.ids, self.ends = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -71,28 +71,34 @@ class Encoder:
         starts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)).dictionary_encode()
-        piece = self._places(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        piece = self._places(pieces.dictionary)[pieces.indices.to_numpy()]
         sizes = self.ends[piece + 1] - self.ends[piece]
         ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.ends[piece] - np.cumsum(sizes) + sizes, sizes)]
         return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)])
 
-    def _places(self, pieces: list[str]) -> np.ndarray:
+    def _places(self, pieces: pa.LargeStringArray) -> np.ndarray:
+        """Where the ids of distinct pieces lie among those of the known ones, which the new ones join."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        new = [x for x in pieces if x not in self.known]
+        place = pc.fill_null(pc.index_in(pieces, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.known) + np.arange(len(new))
+        added = pieces.take(pa.array(new))
         for i in range(0, len(new), 10_000):
-            found = self.tokenizer.encode(new[i:i + 10_000], is_pretokenized=True, add_special_tokens=False)
+            some = added[i:i + 10_000].to_pylist()
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             words = np.array([-1 if x is None else x for x in found.word_ids], np.int64)
-            counts = np.bincount(words, minlength=len(new[i:i + 10_000]))
-            first, start = len(self.known), self.ends[len(self.known)]
-            self.known.update(zip(new[i:i + 10_000], range(first, first + len(counts)), strict=True))
-            while len(self.ends) <= len(self.known):
+            counts = np.bincount(words, minlength=len(some))
+            first = len(self.known) + i
+            start = self.ends[first]
+            while len(self.ends) <= first + len(some):
                 self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
             while len(self.ids) < start + len(words):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ids[start:start + len(words)] = found.ids
-            self.ends[first + 1:len(self.known) + 1] = start + np.cumsum(counts)
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+            self.ends[first + 1:first + len(some) + 1] = start + np.cumsum(counts)
+        self.known = pa.concat_arrays([self.known, added])
+        return place
 
 
 def _write(folder: str, encoder: Broadcast[Encoder], end_id: int, width: int):

@@ -19,7 +19,7 @@ from cafecast.llm.language import identify_language, train_language
 from cafecast.llm.phrases import PhraseIndex
 from cafecast.llm.quality import THRESHOLD, estimate_prior, fit_quality, score_quality, train_quality
 from cafecast.llm.text import SPACES, find_words, slices
-from cafecast.llm.tokens import read_token_shards, write_token_shards
+from cafecast.llm.tokens import Encoder, read_token_shards, write_token_shards
 from cafecast.session import materialize
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -205,6 +205,21 @@ def test_fitting_holds_one_scaled_copy_of_the_samples():
     assert most < 1.25 * 4 * (good.size + mixed.size)
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
+def test_the_encoder_keeps_no_python_object_for_each_known_piece():
+    with open(TOKENIZER, encoding="utf-8") as source:
+        encoder = Encoder(source.read())
+    part = next(slices(pa.array([" ".join(f"w{i}" for i in range(60_000))])))
+    tracemalloc.start()
+    try:
+        first = encoder.encode(part)[0]
+        kept = tracemalloc.get_traced_memory()[0] - first.nbytes - encoder.ids.nbytes - encoder.ends.nbytes
+        assert encoder.encode(part)[0].tolist() == first.tolist()
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.known) == 60_000 and kept < 1_000_000
+
+
 def test_words_of_very_long_texts_hash_like_short_ones():
     words = ["Ab", "é", "x" * 1_200_000, "ab", "é"]
     part = next(slices(pa.array([" ".join(words * 2)])))
